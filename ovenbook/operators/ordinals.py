@@ -55,15 +55,23 @@ def global_ordinal(df: DataFrame, order_cols: list[str], out_col: str, partition
     inside its partition comes from ``monotonically_increasing_id`` (partition index in the high
     bits). The per-partition row counts, one row per partition, give each partition's offset.
     Only that small offset table is broadcast, and no task holds more than one range.
+
+    The indexed rows are checkpointed to the shared checkpoint folder: the counts and the rows
+    must come from the same range partitioning, and two evaluations of a range exchange may draw
+    different bounds. The checkpoint also keeps the ids stable for every later use.
     """
+    from ovenbook.session import materialize
+
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    indexed = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    )
+    indexed = materialize(indexed)
+    ranged = indexed.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
+        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -37,24 +37,32 @@ def build_local_session(cores: int = 8, partitions: int = 8, app: str = "ovenboo
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored results.
+    """The shared folder for checkpoints and stored results, made ready for ``checkpoint()``.
 
-    Read from ``spark.checkpoint.dir``. When it is unset, a local session gets a new temporary
-    folder (and the setting is filled in); a cluster session raises, since a machine-local folder
-    would be lost with its executor.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set,
+    a local session gets a new temporary folder and the setting is filled in; a cluster session
+    raises, since a machine-local folder would be lost with its executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on {master}")
-    root = tempfile.mkdtemp(prefix="ovenbook-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on {sc.master}")
+        root = tempfile.mkdtemp(prefix="ovenbook-")
+        spark.conf.set(CHECKPOINT_CONF, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result feeds several branches of one job (so it is computed once) or where later
+    steps must all see the same values (so a lost executor cannot make them differ).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
