@@ -73,7 +73,7 @@ def checked_events(events: DataFrame, products: DataFrame) -> DataFrame:
     checked = ev.withColumn("action_norm", action_norm).withColumn("reason", reason.cast("string"))
     valid_add = is_add & F.col("reason").isNull()
     return checked.select(
-        "cart_id", "seq", "ts", "user_id", "action_norm", "reason",
+        "cart_id", "seq", "ts", "user_id", "action", "action_norm", "reason",
         F.when(valid_add, F.when(sweet, F.lit("kg")).otherwise(F.col("_unit_type"))).alias("unit_label"),
         "product_id", "quantity",
         F.when(is_add, F.col("name")).alias("name"),

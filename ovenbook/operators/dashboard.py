@@ -177,3 +177,37 @@ SELECT total_revenue, products_sold, order_count, CAST(avg_order_value AS DECIMA
        '$' || CAST(CAST(avg_order_value AS DECIMAL(18,2)) AS VARCHAR) AS avg_order_value_text
 FROM cards
 """
+
+DASHBOARD_ALL_PERIODS_SQL = """
+WITH p(period) AS (VALUES ('today'), ('week'), ('month'), ('strict_month'), ('year')),
+hp AS (
+  SELECT p.period, o.* FROM pos_orders o JOIN p ON CASE p.period
+      WHEN 'today' THEN CAST(o.order_ts AS DATE) = DATE '2024-12-31'
+      WHEN 'week' THEN o.order_ts >= TIMESTAMP '2024-12-29 00:00:00' AND o.order_ts < TIMESTAMP '2025-01-05 00:00:00'
+      WHEN 'month' THEN month(o.order_ts) = 12
+      WHEN 'strict_month' THEN year(o.order_ts) = 2024 AND month(o.order_ts) = 12
+      ELSE year(o.order_ts) = 2024 END),
+lines AS (
+  SELECT DISTINCT h.period, d.order_id, d.product_id, d.quantity, d.price
+  FROM order_details d JOIN hp h ON h.order_id = d.order_id),
+bp AS (
+  SELECT l.period, p.product_id, p.name, sum(l.quantity) AS total_qty, sum(l.quantity * l.price) AS revenue
+  FROM lines l JOIN products p ON p.product_id = l.product_id GROUP BY l.period, p.product_id, p.name),
+hdr AS (
+  SELECT p.period, count(h.order_id) AS n, CAST(coalesce(sum(h.total_amount), 0) * 100 AS HUGEINT) AS c
+  FROM p LEFT JOIN hp h ON h.period = p.period GROUP BY p.period),
+top AS (SELECT period, name FROM bp QUALIFY row_number() OVER (PARTITION BY period ORDER BY total_qty DESC, product_id) = 1),
+agg AS (
+  SELECT p.period, coalesce(sum(bp.revenue), 0) AS total_revenue, count(bp.product_id) AS products_sold
+  FROM p LEFT JOIN bp ON bp.period = p.period GROUP BY p.period),
+cards AS (
+  SELECT a.period, a.total_revenue, a.products_sold, h.n AS order_count,
+         CAST(CASE WHEN h.n = 0 THEN 0.00
+                   ELSE CAST((sign(h.c) * ((2 * abs(h.c) + h.n) // (2 * h.n))) AS DECIMAL(18,2)) / 100 END AS DECIMAL(18,2)) AS avg_order_value,
+         coalesce(t.name, '-') AS top_product
+  FROM agg a JOIN hdr h ON h.period = a.period LEFT JOIN top t ON t.period = a.period)
+SELECT period, total_revenue, products_sold, order_count, avg_order_value, top_product,
+       '$' || CAST(round(total_revenue, 2) AS DECIMAL(38,2)) AS total_revenue_text,
+       '$' || CAST(avg_order_value AS VARCHAR) AS avg_order_value_text
+FROM cards
+"""

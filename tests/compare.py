@@ -18,6 +18,8 @@ def _norm(value):
         if value == value.to_integral_value():
             return int(value)
         return value
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
