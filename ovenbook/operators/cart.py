@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from ovenbook.functions.money import TAX_RATE, cents
 from ovenbook.functions.text import ws_trim
 from ovenbook.operators.ordinals import running_count
-from ovenbook.session import materialize
 
 ACTIONS = ("add", "remove", "clear", "checkout")
 MAX_QUANTITY = Decimal("999.99")  # largest quantity the till's spin box accepts
@@ -107,8 +106,6 @@ def surviving_adds(checked: DataFrame, epoch_base: DataFrame | None = None) -> D
     """
     valid = checked.where(F.col("reason").isNull())
     counted = running_count(valid, ["cart_id"], "seq", _is_boundary(F.col("action_norm")), "epoch")
-    # Epoch ends, removes and adds all read the numbered clicks: compute them once.
-    counted = materialize(counted)
     if epoch_base is not None:
         counted = counted.join(epoch_base, "cart_id", "left").withColumn(
             "epoch", F.col("epoch") + F.coalesce(F.col("base"), F.lit(0))

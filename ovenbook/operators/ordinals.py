@@ -24,27 +24,33 @@ def running_count(
     same ``keys`` group.
 
     ``order_col`` must be a whole number, unique within a group (a click sequence, for example).
-    Rows are cut into blocks of ``block`` consecutive values: a window inside each
-    (group, block) counts within the block, and a window over the per-block totals adds the
-    blocks before it. No window ever holds more than ``block`` rows, or one row per block of a
-    group, however large one group grows.
+    Rows are cut into blocks of ``block`` consecutive values. One window pass over each
+    (group, block) counts the flags before every row inside its block and the block's total;
+    a second window over the per-block totals, one row per block, gives each block's offset.
+    No window ever holds more than ``block`` rows, or one row per block of a group, however
+    large one group grows. The windowed rows are checkpointed once, so the offsets and the rows
+    they are added to come from a single evaluation of ``df``.
     """
+    from ovenbook.session import materialize
+
     flagged = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("long")
     blk = F.floor(F.col(order_col) / F.lit(block)).cast("long")
-    rows = df.withColumn("_blk", blk).withColumn("_flag", flagged)
-
-    within = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_within", F.coalesce(F.sum("_flag").over(within), F.lit(0)))
+    in_block = Window.partitionBy(*keys, "_blk")
+    rows = (
+        df.withColumn("_blk", blk)
+        .withColumn("_flag", flagged)
+        .withColumn("_within", F.coalesce(F.sum("_flag").over(in_block.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_block_total", F.sum("_flag").over(in_block))
+    )
+    rows = materialize(rows)
 
-    per_block = rows.groupBy(*keys, "_blk").agg(F.sum("_flag").alias("_in_block"))
+    per_block = rows.select(*keys, "_blk", "_block_total").distinct()
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        *keys, "_blk", F.coalesce(F.sum("_in_block").over(before), F.lit(0)).alias("_offset")
-    )
+    offsets = per_block.select(*keys, "_blk", F.coalesce(F.sum("_block_total").over(before), F.lit(0)).alias("_offset"))
     return (
         rows.join(offsets, [*keys, "_blk"])
         .withColumn(out_col, (F.col("_offset") + F.col("_within")).cast("long"))
-        .drop("_blk", "_flag", "_within", "_offset")
+        .drop("_blk", "_flag", "_within", "_block_total", "_offset")
     )
 
 
