@@ -18,7 +18,7 @@ def running_count(
     order_col: str,
     flag: Column,
     out_col: str,
-    block: int = DEFAULT_BLOCK,
+    block: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the number of rows with ``flag`` true and a smaller ``order_col`` in the
     same ``keys`` group.
@@ -33,6 +33,7 @@ def running_count(
     """
     from ovenbook.session import materialize
 
+    block = block or DEFAULT_BLOCK
     flagged = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("long")
     blk = F.floor(F.col(order_col) / F.lit(block)).cast("long")
     in_block = Window.partitionBy(*keys, "_blk")
