@@ -19,7 +19,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 def approx_category_order_counts(order_details, pos_orders, products, categories, period="year", as_of=None, rsd: float = 0.01) -> DataFrame:
     """Orders per category from HyperLogLog sketches (relative standard deviation ``rsd``)."""
-    lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of), header_cols=())
+    lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of), header_cols=(), id_range=True)
     return (
         lines.select("order_id", "product_id")
         .join(product_categories(products, categories), "product_id")

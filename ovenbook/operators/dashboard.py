@@ -76,7 +76,7 @@ def _cards(rows: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
 def dashboard_cards(order_details: DataFrame, pos_orders: DataFrame, products: DataFrame, period: str = "year", as_of=None) -> DataFrame:
     """One row with the four cards and their display text for one period."""
     headers = orders_in_period(pos_orders, period, as_of)
-    lines = sold_lines(order_details, headers, header_cols=())
+    lines = sold_lines(order_details, headers, header_cols=(), id_range=True)
     by_product = with_current_name(product_totals(lines), products)
     return _cards(_card_rows(by_product, headers))
 
@@ -111,7 +111,7 @@ def dashboard_all_periods(order_details: DataFrame, pos_orders: DataFrame, produ
     tags = F.filter(F.array(*[F.when(c, F.lit(p)) for p, c in conditions.items()]), lambda x: x.isNotNull())
     headers = pos_orders.where(reduce(lambda a, b: a | b, conditions.values())).withColumn("periods", tags)
 
-    lines = sold_lines(order_details, headers, header_cols=("periods",))
+    lines = sold_lines(order_details, headers, header_cols=("periods",), id_range=True)
     fanned = lines.select(F.explode("periods").alias("period"), "product_id", "quantity", "price")
     by_product = with_current_name(product_totals(fanned, group_cols=("period",)), products)
     header_rows = headers.select(F.explode("periods").alias("period"), "total_amount")

@@ -25,14 +25,31 @@ def orders_in_period(pos_orders: DataFrame, period: str = "year", as_of=None) ->
     return pos_orders.where(in_period("order_ts", period, as_of))
 
 
-def sold_lines(order_details: DataFrame, headers: DataFrame, header_cols: tuple[str, ...] = ("order_ts",)) -> DataFrame:
+def within_order_ids(order_details: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines restricted to the order-id range of ``headers``.
+
+    Order ids rise with time, so the headers of a period span a narrow id range; filtering the
+    lines by it lets Parquet skip every row group outside the period, although the lines table
+    has no time column. The two bounds are one small aggregation over the (already filtered)
+    headers; the exact join afterwards still decides which lines belong.
+    """
+    lo, hi = headers.agg(F.min("order_id"), F.max("order_id")).first()
+    if lo is None:
+        return order_details.where(F.lit(False))
+    return order_details.where(F.col("order_id").between(lo, hi))
+
+
+def sold_lines(order_details: DataFrame, headers: DataFrame, header_cols: tuple[str, ...] = ("order_ts",),
+               id_range: bool = False) -> DataFrame:
     """Distinct order lines that have a header among ``headers``, with chosen header columns.
 
     The join shuffles both sides on ``order_id``; the de-duplication that follows groups by a
-    superset of ``order_id`` and so reuses that partitioning instead of shuffling again.
+    superset of ``order_id`` and so reuses that partitioning instead of shuffling again. With
+    ``id_range`` the lines scan is first narrowed to the headers' id range.
     """
     head = headers.select("order_id", *header_cols)
-    return order_details.select(*LINE_COLUMNS).join(head, "order_id").distinct()
+    lines = within_order_ids(order_details, headers) if id_range else order_details
+    return lines.select(*LINE_COLUMNS).join(head, "order_id").distinct()
 
 
 def product_totals(lines: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -50,7 +67,7 @@ def with_current_name(totals: DataFrame, products: DataFrame) -> DataFrame:
 
 def sales_by_product(order_details: DataFrame, pos_orders: DataFrame, products: DataFrame, period: str = "year", as_of=None) -> DataFrame:
     """Quantity sold and revenue before tax per product for a period."""
-    lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of))
+    lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of), id_range=True)
     totals = product_totals(lines)
     return with_current_name(totals, products).select("product_id", "name", "total_qty", "revenue")
 
@@ -86,7 +103,7 @@ def sales_by_category(order_details: DataFrame, pos_orders: DataFrame, products:
     Lines are first reduced to distinct (order, product) pairs inside their ``order_id``
     partitions, then matched to categories; the distinct count runs as a partial aggregation.
     """
-    lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of), header_cols=())
+    lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of), header_cols=(), id_range=True)
     pairs = lines.select("order_id", "product_id").distinct()
     counted = (
         pairs.join(product_categories(products, categories), "product_id")

@@ -41,3 +41,9 @@ def test_only_needed_columns_are_read(spark):
 def test_batch_plans_run_no_python(spark, job):
     plan = plan_of(job(spark, data_dir("sf0.001")))
     assert not [node for node in PYTHON_NODES if node in plan]
+
+
+def test_lines_scan_is_narrowed_to_the_period_id_range(spark):
+    plan = plan_of(reports.sales_by_product(spark, data_dir("sf0.001"), "today", "2024-12-31"))
+    scan = [block for block in plan.split("\n\n") if "order_details" in block and "Scan parquet" in block]
+    assert scan and "GreaterThanOrEqual(order_id," in scan[0] and "LessThanOrEqual(order_id," in scan[0]
