@@ -104,7 +104,8 @@ def stock_movement_ledger(products, order_details, pos_orders, stock_edits: Data
                           opening_date: str = "2024-12-01", edit_date: str = "2025-01-01") -> DataFrame:
     """Stock of every product after each day with a movement, from ``opening_date`` on.
 
-    The catalog's ``stock_quantity`` is the opening stock at the start of ``opening_date``.
+    The catalog's ``stock_quantity`` is the opening stock at the start of ``opening_date``; it
+    appears as each product's first row, dated the day before, so every product is listed.
     Sales of each later day subtract their quantity. ``stock_edits`` (product_id,
     stock_quantity), the accepted form saves, set the stock at the start of ``edit_date``
     (before that day's sales). Days are ordered per product, so a window holds at most one row
@@ -136,4 +137,4 @@ def stock_movement_ledger(products, order_details, pos_orders, stock_edits: Data
     base = F.first("set_to", ignorenulls=True).over(in_segment)
     sold_since = F.sum("sold_qty").over(in_segment)
     ledger = segmented.withColumn("stock_after", (F.coalesce(base, F.lit(0)) - sold_since).cast("decimal(25,3)"))
-    return ledger.where(F.col("day") >= F.lit(opening)).select("product_id", "day", "sold_qty", "set_to", "stock_after")
+    return ledger.select("product_id", "day", "sold_qty", "set_to", "stock_after")
