@@ -138,3 +138,22 @@ def stock_movement_ledger(products, order_details, pos_orders, stock_edits: Data
     sold_since = F.sum("sold_qty").over(in_segment)
     ledger = segmented.withColumn("stock_after", (F.coalesce(base, F.lit(0)) - sold_since).cast("decimal(25,3)"))
     return ledger.select("product_id", "day", "sold_qty", "set_to", "stock_after")
+
+
+def reorder_alerts(order_details, pos_orders, products, snapshot: str = "2024-12-01", horizon_days: int = 7,
+                   history_days: int = 56) -> DataFrame:
+    """Products whose stock, after the sales since the ``snapshot`` day, will not cover the
+    forecast demand of the ``horizon_days`` from it (the forecast of ``demand_forecast``).
+
+    Columns: product_id, name, stock_quantity (after the sales), forecast_demand, shortfall.
+    """
+    from ovenbook.operators.orders import decrement_stock
+
+    forecast = demand_forecast(order_details, pos_orders, products, snapshot, horizon_days, history_days)
+    demand = forecast.groupBy("product_id").agg(F.sum("forecast_qty").alias("forecast_demand"))
+    stock = decrement_stock(products, order_details, pos_orders, f"{snapshot} 00:00:00")
+    joined = stock.join(demand, "product_id").join(products.select("product_id", "name"), "product_id")
+    shortfall = F.col("forecast_demand") - F.col("stock_quantity").cast("double")
+    return joined.where(shortfall > 0).select(
+        "product_id", "name", "stock_quantity", "forecast_demand", shortfall.alias("shortfall")
+    )

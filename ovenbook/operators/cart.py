@@ -98,8 +98,8 @@ def _is_boundary(action: Column) -> Column:
     return action.isin("clear", "checkout")
 
 
-def surviving_adds(checked: DataFrame, epoch_base: DataFrame | None = None) -> DataFrame:
-    """Adds that survive their epoch, with ``epoch`` and ``checkout_seq`` (null while open).
+def numbered_clicks(checked: DataFrame, epoch_base: DataFrame | None = None) -> DataFrame:
+    """Valid clicks with ``epoch``: the number of clears and checkouts before them in their cart.
 
     ``epoch_base`` (cart_id, base) shifts a cart's epochs, for replaying a log that continues
     an earlier one.
@@ -110,9 +110,24 @@ def surviving_adds(checked: DataFrame, epoch_base: DataFrame | None = None) -> D
         counted = counted.join(epoch_base, "cart_id", "left").withColumn(
             "epoch", F.col("epoch") + F.coalesce(F.col("base"), F.lit(0))
         ).drop("base")
-    ends = counted.where(_is_boundary(F.col("action_norm"))).select(
-        "cart_id", "epoch", F.col("action_norm").alias("_end"), F.col("seq").alias("_end_seq")
+    return counted
+
+
+def epoch_ends(counted: DataFrame) -> DataFrame:
+    """(cart_id, epoch, ended_by, end_seq): the clear or checkout that closes each epoch."""
+    return counted.where(_is_boundary(F.col("action_norm"))).select(
+        "cart_id", "epoch", F.col("action_norm").alias("ended_by"), F.col("seq").alias("end_seq")
     )
+
+
+def surviving_adds(checked: DataFrame, epoch_base: DataFrame | None = None, keep_cleared: bool = False) -> DataFrame:
+    """Adds that survive their epoch, with ``epoch`` and ``checkout_seq`` (null while open).
+
+    With ``keep_cleared`` the adds of epochs ended by a clear are kept too, and ``ended_by``
+    tells how each epoch ended (null while open).
+    """
+    counted = numbered_clicks(checked, epoch_base)
+    ends = epoch_ends(counted)
     removes = (
         counted.where((F.col("action_norm") == "remove") & F.col("product_id").isNotNull())
         .groupBy("cart_id", "epoch", "product_id")
@@ -122,12 +137,12 @@ def surviving_adds(checked: DataFrame, epoch_base: DataFrame | None = None) -> D
     kept = adds.join(removes, ["cart_id", "epoch", "product_id"], "left").where(
         F.col("_last_remove").isNull() | (F.col("seq") > F.col("_last_remove"))
     )
-    closed = kept.join(ends, ["cart_id", "epoch"], "left").where(
-        F.col("_end").isNull() | (F.col("_end") == "checkout")
-    )
-    return closed.withColumn("checkout_seq", F.when(F.col("_end") == "checkout", F.col("_end_seq"))).drop(
-        "_last_remove", "_end", "_end_seq"
-    )
+    closed = kept.join(ends, ["cart_id", "epoch"], "left")
+    if not keep_cleared:
+        closed = closed.where(F.col("ended_by").isNull() | (F.col("ended_by") == "checkout"))
+    labelled = closed.withColumn("checkout_seq", F.when(F.col("ended_by") == "checkout", F.col("end_seq")))
+    dropped = ["_last_remove", "end_seq"] + ([] if keep_cleared else ["ended_by"])
+    return labelled.drop(*dropped)
 
 
 def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -143,6 +158,7 @@ def merge_lines(adds: DataFrame) -> DataFrame:
     quantity = r(q1) + ... + r(qn) and line_total = r((quantity - r(qn) + qn) * p): its grid
     stores quantities at two decimals but prices the last add before that rounding.
     """
+    extra = [F.max("ended_by").alias("ended_by")] if "ended_by" in adds.columns else []
     grouped = adds.groupBy("cart_id", "epoch", "product_id").agg(
         F.sum(cents(F.col("quantity"), 15)).alias("_qty"),
         F.max_by("quantity", "seq").alias("_last"),
@@ -151,6 +167,7 @@ def merge_lines(adds: DataFrame) -> DataFrame:
         F.max("name").alias("name"),
         F.max("price").alias("price"),
         F.max("price_missing").alias("price_missing"),
+        *extra,
     )
     quantity = F.col("_qty").cast("decimal(15,2)")
     line_total = cents((quantity - cents(F.col("_last"), 15) + F.col("_last")) * F.col("price"), 18)
@@ -159,6 +176,7 @@ def merge_lines(adds: DataFrame) -> DataFrame:
     return numbered.select(
         "cart_id", "epoch", "checkout_seq", (F.col("line_no") + 1).cast("int").alias("line_no"),
         "product_id", "name", "quantity", "price", "line_total", "price_missing",
+        *(["ended_by"] if "ended_by" in adds.columns else []),
     )
 
 
@@ -193,6 +211,36 @@ def open_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     return held.join(last, "cart_id").select("cart_id", "line_count", "subtotal", "last_seq")
 
 
+def cart_outcomes_by_till(events: DataFrame, products: DataFrame) -> DataFrame:
+    """How each till's carts end: sales (checkouts with lines), empty checkouts, abandoned carts
+    (clears with lines) and their value, empty clears, and lines still open at the end."""
+    checked = checked_events(events, products)
+    counted = numbered_clicks(checked)
+    ends = epoch_ends(counted)
+    lines = merge_lines(surviving_adds(checked, keep_cleared=True))
+    per_epoch = lines.groupBy("cart_id", "epoch").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("line_total").alias("_value"), F.max("ended_by").alias("_ended_by")
+    )
+    closed = ends.join(per_epoch.drop("_ended_by"), ["cart_id", "epoch"], "left")
+    has_lines = F.coalesce(F.col("_lines"), F.lit(0)) > 0
+    summary = closed.groupBy("cart_id").agg(
+        F.count_if((F.col("ended_by") == "checkout") & has_lines).cast("long").alias("sales"),
+        F.count_if((F.col("ended_by") == "checkout") & ~has_lines).cast("long").alias("empty_checkouts"),
+        F.count_if((F.col("ended_by") == "clear") & has_lines).cast("long").alias("abandoned_carts"),
+        F.count_if((F.col("ended_by") == "clear") & ~has_lines).cast("long").alias("empty_clears"),
+        F.coalesce(F.sum(F.when(F.col("ended_by") == "clear", F.col("_value"))), F.lit(0)).cast("decimal(18,2)").alias("abandoned_value"),
+    )
+    still_open = per_epoch.where(F.col("_ended_by").isNull()).groupBy("cart_id").agg(F.sum("_lines").cast("long").alias("open_lines"))
+    carts = distinct_events(events).select("cart_id").distinct()
+    zero = F.lit(0).cast("long")
+    return carts.join(summary, "cart_id", "left").join(still_open, "cart_id", "left").select(
+        "cart_id",
+        *[F.coalesce(c, zero).alias(c) for c in ("sales", "empty_checkouts", "abandoned_carts", "empty_clears")],
+        F.coalesce("abandoned_value", F.lit(0).cast("decimal(18,2)")).alias("abandoned_value"),
+        F.coalesce("open_lines", zero).alias("open_lines"),
+    )
+
+
 def rejected_event_summary(events: DataFrame, products: DataFrame) -> DataFrame:
     """How many distinct clicks, and in how many carts, each validation rule rejects."""
     rejected = validate_cart_events(events, products).where(F.col("reason").isNotNull())

@@ -329,3 +329,27 @@ FROM lines l JOIN products p ON p.product_id = l.product_id
 WHERE l.price = 0
 GROUP BY p.product_id, p.name, p.price_per_kg, p.price_per_unit
 """
+
+
+def weekday_category_revenue(order_details, pos_orders, products, categories) -> DataFrame:
+    """Revenue and distinct orders per (weekday, category) over the whole history; weekday 1 is
+    Sunday. Shows which days each category sells, for baking plans."""
+    headers = pos_orders.select("order_id", F.dayofweek("order_ts").alias("day_of_week"))
+    lines = sold_lines(order_details, headers, header_cols=("day_of_week",))
+    per_order = lines.groupBy("day_of_week", "order_id", "product_id").agg(F.sum(F.col("quantity") * F.col("price")).alias("_rev"))
+    with_cat = per_order.join(product_categories(products, categories), "product_id")
+    return with_cat.groupBy("day_of_week", "category").agg(
+        F.sum("_rev").cast("decimal(38,5)").alias("revenue"), F.count_distinct("order_id").cast("long").alias("order_count")
+    )
+
+
+WEEKDAY_CATEGORY_REVENUE_SQL = "WITH" + _SOLD_ALL + """,
+grp AS (
+  SELECT lower(rtrim(category, ' ')) AS k, arg_min(category, category_id) AS category
+  FROM categories GROUP BY 1)
+SELECT dayofweek(l.order_ts) + 1 AS day_of_week, g.category, sum(l.quantity * l.price) AS revenue,
+       count(DISTINCT l.order_id) AS order_count
+FROM lines l JOIN products p ON p.product_id = l.product_id
+JOIN grp g ON lower(rtrim(p.category, ' ')) = g.k
+GROUP BY 1, 2
+"""

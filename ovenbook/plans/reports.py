@@ -255,3 +255,15 @@ def stock_movement_ledger(spark: SparkSession, source: str, opening_date: str =
         F.max_by("stock_quantity", "seq").alias("stock_quantity")
     ).join(t.products.select("product_id"), "product_id", "left_semi")
     return analysis.stock_movement_ledger(t.products, t.order_details, t.pos_orders, last_edit.unionByName(added), opening_date, edit_date)
+
+
+def weekday_category_revenue(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return history.weekday_category_revenue(t.order_details, t.pos_orders, t.products, t.categories)
+
+
+def reorder_alerts(spark: SparkSession, source: str, snapshot: str = "2024-12-01", horizon_days: int = 7) -> DataFrame:
+    from ovenbook.operators import analysis
+
+    t = Tables(spark, source)
+    return analysis.reorder_alerts(t.order_details, t.pos_orders, t.products, snapshot, horizon_days)

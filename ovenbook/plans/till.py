@@ -78,3 +78,8 @@ def cart_activity_by_cashier(spark: SparkSession, source: str, start_id: int | N
 def decrement_stock(spark: SparkSession, source: str, after: str = "2024-12-01 00:00:00") -> DataFrame:
     t = Tables(spark, source)
     return orders.decrement_stock(t.products, t.order_details, t.pos_orders, after)
+
+
+def cart_outcomes_by_till(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return cart.cart_outcomes_by_till(t.cart_events, t.products)

@@ -72,6 +72,39 @@ def replay(events, products):
     return sales, open_lines
 
 
+def outcomes(events, products):
+    """Per cart: [sales, empty_checkouts, abandoned_carts, empty_clears, abandoned_value, open_lines]."""
+    unique = {(e["cart_id"], e["seq"]): e for e in events}
+    result = {}
+    for key in sorted(unique):
+        e = unique[key]
+        state = result.setdefault(e["cart_id"], {"counts": [0, 0, 0, 0, Decimal("0.00"), 0], "lines": {}})
+        product = products.get(e["product_id"]) if e["product_id"] is not None else None
+        norm, why = reason(e["action"], product, e["quantity"])
+        if why is not None:
+            continue
+        lines, counts = state["lines"], state["counts"]
+        if norm == "add":
+            price = product["price_per_unit"] if product["price_per_unit"] is not None else Decimal("0.00")
+            if e["product_id"] in lines:
+                lines[e["product_id"]]["qty"] += r(e["quantity"])
+                lines[e["product_id"]]["last"] = e["quantity"]
+            else:
+                lines[e["product_id"]] = {"qty": r(e["quantity"]), "last": e["quantity"], "price": price}
+        elif norm == "remove":
+            lines.pop(e["product_id"], None)
+        else:
+            if norm == "checkout":
+                counts[0 if lines else 1] += 1
+            else:
+                counts[2 if lines else 3] += 1
+                counts[4] += sum(total for *_, total in _rows(lines))
+            state["lines"] = {}
+    for state in result.values():
+        state["counts"][5] = len(state["lines"])
+    return {cart_id: state["counts"] for cart_id, state in result.items()}
+
+
 def _rows(lines):
     out = []
     for n, (pid, line) in enumerate(lines.items(), start=1):

@@ -83,3 +83,13 @@ def test_ledger_ends_where_the_stock_decrement_does(spark):
     joined = expected.join(last, "product_id")
     assert joined.count() == t.products.count()
     assert joined.where(F.col("last") != F.col("stock_quantity")).count() == 0
+
+
+def test_reorder_alerts_compose_stock_and_forecast(spark, shop):
+    alerts = analysis.reorder_alerts(shop.order_details, shop.pos_orders, shop.products).collect()
+    forecast = analysis.demand_forecast(shop.order_details, shop.pos_orders, shop.products, "2024-12-01", 7)
+    demand = {r["product_id"]: r["d"] for r in forecast.groupBy("product_id").agg(F.sum("forecast_qty").alias("d")).collect()}
+    stock = {r["product_id"]: r["stock_quantity"] for r in orders.decrement_stock(shop.products, shop.order_details, shop.pos_orders).collect()}
+    expected = {p for p, d in demand.items() if d > float(stock[p])}
+    assert {r["product_id"] for r in alerts} == expected
+    assert all(r["shortfall"] > 0 for r in alerts)

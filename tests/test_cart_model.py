@@ -85,3 +85,16 @@ def test_valid_plus_rejected_equals_input(spark):
     distinct = events.select("cart_id", "seq").distinct().count()
     assert checked.count() == distinct
     assert checked.where("reason IS NULL").count() + checked.where("reason IS NOT NULL").count() == distinct
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_cart_outcomes_equal_model(spark, seed):
+    products = golden.products(spark)
+    rows = generated_log(seed, carts=4, clicks=300)
+    events = spark.createDataFrame(rows, schemas.CART_EVENTS)
+    dicts = [dict(zip(schemas.CART_EVENTS.fieldNames(), r)) for r in rows]
+    got = {
+        r["cart_id"]: [r["sales"], r["empty_checkouts"], r["abandoned_carts"], r["empty_clears"], r["abandoned_value"], r["open_lines"]]
+        for r in cart.cart_outcomes_by_till(events, products).collect()
+    }
+    assert got == cart_model.outcomes(dicts, catalog_of(products))

@@ -42,6 +42,7 @@ CASES = [
     (reports.price_drift, history.PRICE_DRIFT_SQL),
     (reports.basket_size_distribution, history.BASKET_SIZE_DISTRIBUTION_SQL),
     (reports.zero_priced_sales, history.ZERO_PRICED_SALES_SQL),
+    (reports.weekday_category_revenue, history.WEEKDAY_CATEGORY_REVENUE_SQL),
     (reports.order_total_reconciliation, quality.ORDER_TOTAL_RECONCILIATION_SQL),
     (reports.orders_without_lines, quality.ORDERS_WITHOUT_LINES_SQL),
     (reports.orphan_order_lines, quality.ORPHAN_ORDER_LINES_SQL),
