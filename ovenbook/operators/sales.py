@@ -25,18 +25,39 @@ def orders_in_period(pos_orders: DataFrame, period: str = "year", as_of=None) ->
     return pos_orders.where(in_period("order_ts", period, as_of))
 
 
+def order_id_ranges(headers: DataFrame) -> list[tuple[int, int]]:
+    """Disjoint [lo, hi] order-id ranges covering ``headers``, one per calendar month of their
+    times, merged where they touch. The aggregation returns at most one row per month."""
+    month = F.year("order_ts") * 100 + F.month("order_ts") if "order_ts" in headers.columns else F.lit(0)
+    spans = sorted(
+        (r["lo"], r["hi"])
+        for r in headers.groupBy(month.alias("_m")).agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).collect()
+        if r["lo"] is not None
+    )
+    merged: list[tuple[int, int]] = []
+    for lo, hi in spans:
+        if merged and lo <= merged[-1][1] + 1:
+            merged[-1] = (merged[-1][0], max(hi, merged[-1][1]))
+        else:
+            merged.append((lo, hi))
+    return merged
+
+
 def within_order_ids(order_details: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines restricted to the order-id range of ``headers``.
+    """Lines restricted to the order-id ranges of ``headers``.
 
-    Order ids rise with time, so the headers of a period span a narrow id range; filtering the
-    lines by it lets Parquet skip every row group outside the period, although the lines table
-    has no time column. The two bounds are one small aggregation over the (already filtered)
-    headers; the exact join afterwards still decides which lines belong.
+    Order ids rise with time, so the headers of a period span a few narrow id ranges (one per
+    month of the period; the year-blind month period has one per year). Filtering the lines by
+    them lets Parquet skip every row group outside the period, although the lines table has no
+    time column. The exact join afterwards still decides which lines belong.
     """
-    lo, hi = headers.agg(F.min("order_id"), F.max("order_id")).first()
-    if lo is None:
+    ranges = order_id_ranges(headers)
+    if not ranges:
         return order_details.where(F.lit(False))
-    return order_details.where(F.col("order_id").between(lo, hi))
+    keep = F.lit(False)
+    for lo, hi in ranges:
+        keep = keep | F.col("order_id").between(lo, hi)
+    return order_details.where(keep)
 
 
 def sold_lines(order_details: DataFrame, headers: DataFrame, header_cols: tuple[str, ...] = ("order_ts",),

@@ -47,3 +47,14 @@ def test_lines_scan_is_narrowed_to_the_period_id_range(spark):
     plan = plan_of(reports.sales_by_product(spark, data_dir("sf0.001"), "today", "2024-12-31"))
     scan = [block for block in plan.split("\n\n") if "order_details" in block and "Scan parquet" in block]
     assert scan and "GreaterThanOrEqual(order_id," in scan[0] and "LessThanOrEqual(order_id," in scan[0]
+
+
+def test_year_blind_month_reads_one_id_range_per_year(spark):
+    from ovenbook.operators.sales import order_id_ranges, orders_in_period
+    from ovenbook.sources import read_table
+
+    headers = orders_in_period(read_table(spark, data_dir("sf0.01"), "pos_orders"), "month", "2024-12-31")
+    ranges = order_id_ranges(headers)
+    assert 1 <= len(ranges) <= 3  # December 2023 and December 2024, plus late-synced stragglers
+    ids = [r[0] for r in headers.select("order_id").collect()]
+    assert all(any(lo <= i <= hi for lo, hi in ranges) for i in ids)
