@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbook.functions.money import two_decimals_text
-from ovenbook.functions.text import contains_ci, label_key, starts_with_ci, ws_trim
+from ovenbook.functions.text import contains_ci, label_key, starts_with_ci
 
 SELLABLE_COLUMNS = ["product_id", "name", "category", "price_per_unit", "unit_type", "stock_quantity"]
 

@@ -29,7 +29,7 @@ CARD_COLUMNS = [
 ]
 
 
-def _card_rows(by_product: DataFrame, headers: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+def card_rows(by_product: DataFrame, headers: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     product_rows = by_product.select(
         *group_cols,
         F.lit(True).alias("_is_product"),
@@ -51,7 +51,7 @@ def _card_rows(by_product: DataFrame, headers: DataFrame, group_cols: tuple[str,
     return product_rows.unionByName(header_rows)
 
 
-def _cards(rows: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+def cards_from_rows(rows: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     top_order = F.when(F.col("_is_product"), F.struct(F.col("total_qty"), -F.col("product_id")))
     aggregated = (rows.groupBy(*group_cols) if group_cols else rows).agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,5)").alias("total_revenue"),
@@ -78,7 +78,7 @@ def dashboard_cards(order_details: DataFrame, pos_orders: DataFrame, products: D
     headers = orders_in_period(pos_orders, period, as_of)
     lines = sold_lines(order_details, headers, header_cols=(), id_range=True)
     by_product = with_current_name(product_totals(lines), products)
-    return _cards(_card_rows(by_product, headers))
+    return cards_from_rows(card_rows(by_product, headers))
 
 
 def total_revenue(order_details, pos_orders, products, period="year", as_of=None) -> DataFrame:
@@ -125,8 +125,8 @@ def dashboard_all_periods(order_details: DataFrame, pos_orders: DataFrame, produ
         F.lit(None).cast("decimal(38,5)").alias("revenue"),
         F.lit(None).cast("decimal(18,2)").alias("total_amount"),
     )
-    rows = _card_rows(by_product, header_rows, group_cols=("period",)).unionByName(seeds)
-    cards = _cards(rows, group_cols=("period",))
+    rows = card_rows(by_product, header_rows, group_cols=("period",)).unionByName(seeds)
+    cards = cards_from_rows(rows, group_cols=("period",))
     return cards.select("period", *CARD_COLUMNS)
 
 

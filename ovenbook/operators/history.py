@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ovenbook.functions.money import mean_cents
 from ovenbook.functions.periods import week_start
 from ovenbook.operators.sales import (
-    orders_in_period,
     product_categories,
     product_totals,
     rank_within,

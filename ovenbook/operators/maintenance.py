@@ -35,7 +35,7 @@ USER_COLUMNS = ["user_id", "username", "credential", "role", "status", "date_add
 CATEGORY_COLUMNS = ["category_id", "category", "date_added"]
 
 
-def _largest(df: DataFrame, col: str) -> int:
+def largest_id(df: DataFrame, col: str) -> int:
     """The largest id of a table, 0 when empty: the base for new ids."""
     value = df.agg(F.max(col)).first()[0]
     return 0 if value is None else int(value)
@@ -123,7 +123,7 @@ def new_products(normalized: DataFrame, base_id: int, now: str) -> DataFrame:
 
 def insert_products(changes: DataFrame, products: DataFrame, now: str = "2025-01-01 00:00:00") -> DataFrame:
     """The catalog plus the accepted new products, with fresh ids, ``now`` and 'Available'."""
-    added = new_products(normalize_products(changes, products), _largest(products, "product_id"), now)
+    added = new_products(normalize_products(changes, products), largest_id(products, "product_id"), now)
     return products.select(*PRODUCT_COLUMNS).unionByName(added)
 
 
@@ -154,7 +154,7 @@ def product_quarantine(changes: DataFrame, products: DataFrame) -> DataFrame:
 def apply_product_changes(changes: DataFrame, products: DataFrame, now: str = "2025-01-01 00:00:00") -> DataFrame:
     """The next catalog: edits applied to the current products, plus the new products."""
     normalized = normalize_products(changes, products)
-    added = new_products(normalized, _largest(products, "product_id"), now)
+    added = new_products(normalized, largest_id(products, "product_id"), now)
     return apply_product_edits(products, normalized).unionByName(added)
 
 
@@ -195,7 +195,7 @@ def new_users(changes: DataFrame, base_id: int, today: str) -> DataFrame:
 
 def insert_users(changes: DataFrame, users: DataFrame, today: str = "2025-01-01") -> DataFrame:
     """The staff table plus accepted new accounts with fresh ids and ``today``."""
-    return users.select(*USER_COLUMNS).unionByName(new_users(changes, _largest(users, "user_id"), today))
+    return users.select(*USER_COLUMNS).unionByName(new_users(changes, largest_id(users, "user_id"), today))
 
 
 def update_users(changes: DataFrame, users: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def user_quarantine(changes: DataFrame) -> DataFrame:
 
 def apply_user_changes(changes: DataFrame, users: DataFrame, today: str = "2025-01-01") -> DataFrame:
     """The next staff table: edits applied, then new accounts appended."""
-    return update_users(changes, users).unionByName(new_users(changes, _largest(users, "user_id"), today))
+    return update_users(changes, users).unionByName(new_users(changes, largest_id(users, "user_id"), today))
 
 
 def delete_users(users: DataFrame, keys: DataFrame) -> DataFrame:
@@ -245,7 +245,7 @@ def new_categories(changes: DataFrame, base_id: int, today: str) -> DataFrame:
 
 def insert_categories(changes: DataFrame, categories: DataFrame, today: str = "2025-01-01") -> DataFrame:
     """Categories plus every insert with a non-empty name (spaces kept, repeats allowed)."""
-    return categories.select(*CATEGORY_COLUMNS).unionByName(new_categories(changes, _largest(categories, "category_id"), today))
+    return categories.select(*CATEGORY_COLUMNS).unionByName(new_categories(changes, largest_id(categories, "category_id"), today))
 
 
 def applied_renames(changes: DataFrame, categories: DataFrame) -> DataFrame:
@@ -279,7 +279,7 @@ def category_quarantine(changes: DataFrame) -> DataFrame:
 
 def apply_category_changes(changes: DataFrame, categories: DataFrame, today: str = "2025-01-01") -> DataFrame:
     """The next categories table: renames applied, then new categories appended."""
-    base = _largest(categories, "category_id")
+    base = largest_id(categories, "category_id")
     return rename_categories(changes, categories).unionByName(new_categories(changes, base, today))
 
 

@@ -45,7 +45,7 @@ def refresh_dashboard(t: Tables, period: str, as_of, target: str) -> DataFrame:
     headers = orders_in_period(t.pos_orders, period, as_of)
     lines = sold_lines(t.order_details, headers, header_cols=(), id_range=True)
     by_product = materialize(with_current_name(product_totals(lines), t.products))
-    cards = dashboard._cards(dashboard._card_rows(by_product, headers))
+    cards = dashboard.cards_from_rows(dashboard.card_rows(by_product, headers))
     by_category = sales.sales_by_category(t.order_details, t.pos_orders, t.products, t.categories, period, as_of)
     write_table(by_product.select("product_id", "name", "total_qty", "revenue"), f"{target}/sales_by_product")
     write_table(by_category, f"{target}/sales_by_category")

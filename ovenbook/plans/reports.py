@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.operators import catalog, dashboard, history, quality, sales
+from ovenbook.operators import analysis, catalog, dashboard, history, maintenance, quality, sales
 from ovenbook.sources import Tables
 
 AS_OF = "2024-12-31"
@@ -209,35 +209,25 @@ def record_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_category_order_counts(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    from ovenbook.operators import analysis
-
     t = Tables(spark, source)
     return analysis.approx_category_order_counts(t.order_details, t.pos_orders, t.products, t.categories, period, as_of)
 
 
 def approx_daily_distinct_products(spark: SparkSession, source: str) -> DataFrame:
-    from ovenbook.operators import analysis
-
     t = Tables(spark, source)
     return analysis.approx_daily_distinct_products(t.order_details, t.pos_orders, t.products)
 
 
 def approx_heavy_products(spark: SparkSession, source: str, min_share: float = 0.01) -> DataFrame:
-    from ovenbook.operators import analysis
-
     t = Tables(spark, source)
     return analysis.approx_heavy_products(t.order_details, t.pos_orders, t.products, min_share)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    from ovenbook.operators import analysis
-
     return analysis.approx_order_value_quantiles(Tables(spark, source).pos_orders)
 
 
 def demand_forecast(spark: SparkSession, source: str, horizon_start: str = "2024-12-01") -> DataFrame:
-    from ovenbook.operators import analysis
-
     t = Tables(spark, source)
     return analysis.demand_forecast(t.order_details, t.pos_orders, t.products, horizon_start)
 
@@ -245,11 +235,9 @@ def demand_forecast(spark: SparkSession, source: str, horizon_start: str = "2024
 def stock_movement_ledger(spark: SparkSession, source: str, opening_date: str = "2024-12-01", edit_date: str = "2025-01-01") -> DataFrame:
     """Ledger from the December snapshot: sales subtract daily; the product form's accepted edits
     set stock on ``edit_date`` and its new products open with their entered stock."""
-    from ovenbook.operators import analysis, maintenance
-
     t = Tables(spark, source)
     normalized = maintenance.normalize_products(t.product_changes, t.products)
-    base = maintenance._largest(t.products, "product_id")
+    base = maintenance.largest_id(t.products, "product_id")
     added = maintenance.new_products(normalized, base, f"{edit_date} 00:00:00").select("product_id", "stock_quantity")
     last_edit = normalized.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.max_by("stock_quantity", "seq").alias("stock_quantity")
@@ -263,7 +251,5 @@ def weekday_category_revenue(spark: SparkSession, source: str) -> DataFrame:
 
 
 def reorder_alerts(spark: SparkSession, source: str, snapshot: str = "2024-12-01", horizon_days: int = 7) -> DataFrame:
-    from ovenbook.operators import analysis
-
     t = Tables(spark, source)
     return analysis.reorder_alerts(t.order_details, t.pos_orders, t.products, snapshot, horizon_days)

@@ -17,6 +17,41 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings for a large cluster reading the full history (tens of terabytes of order lines).
+CLUSTER_SETTINGS = {
+    # Adaptive execution re-plans joins from real sizes, coalesces small shuffle partitions and
+    # splits skewed ones (the best seller alone holds a large share of all order lines).
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    # Start shuffles wide and let adaptive execution merge them to about 256 MB each, so a
+    # partition always fits an executor's memory without spilling.
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits of 256 MB keep a task's input bounded on wide Parquet files.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Broadcast only sides Spark has measured to be small; larger dimensions are shuffled.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Runtime filters from the small, filtered side of a join prune the scan of the large side.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Shop wall-clock times are stored without zone; keep the session zone fixed.
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def cluster_session(app: str = "ovenbook", **overrides: str) -> SparkSession:
+    """A session with ``CLUSTER_SETTINGS`` applied on top of the cluster's own configuration.
+
+    ``spark.checkpoint.dir`` must already name a shared folder (see ``checkpoint_root``).
+    """
+    builder = SparkSession.builder.appName(app)
+    for key, value in {**CLUSTER_SETTINGS, **overrides}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def build_local_session(cores: int = 8, partitions: int = 8, app: str = "ovenbook") -> SparkSession:
     """A local session tuned like the cluster one: AQE with skew splitting, UTC, no UI."""
     builder = (

@@ -49,7 +49,7 @@ class CatalogState:
         accepted = changes.join(rejected.select("seq"), "seq", "left_anti")
         normalized = m.normalize_products(accepted, self.starting.limit(0))
         edits = normalized.join(self.starting.select("product_id"), "product_id", "left_semi")
-        added = m.new_products(normalized, m._largest(current, "product_id"), now)
+        added = m.new_products(normalized, m.largest_id(current, "product_id"), now)
         next_catalog = m.apply_product_edits(current, edits).unionByName(added)
         self.catalog.write(next_catalog, batch_id)
         self.names.write(names.unionByName(added.select(name_key("name").alias("_key"))).distinct(), batch_id)

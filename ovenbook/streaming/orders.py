@@ -29,7 +29,7 @@ from ovenbook.functions.periods import in_period, order_month_filter
 from ovenbook.operators import dashboard, sales
 from ovenbook.operators.sales import LINE_COLUMNS
 from ovenbook.sources import Tables, read_stream
-from ovenbook.streaming.common import DRAIN_TRIGGER, LIVE_TRIGGER, run_to_end, stream_source
+from ovenbook.streaming.common import DRAIN_TRIGGER, LIVE_TRIGGER
 from ovenbook.streaming.store import BatchLog, Snapshots
 
 STORED_LINE_COLUMNS = ["order_id", "product_id", "quantity", "price", "order_ts", "user_id", "order_month"]
@@ -180,7 +180,7 @@ def refresh_from_store(spark: SparkSession, ingest_root: str, dims_source: str,
     period_headers = headers.where(month_ok).where(in_period("order_ts", period, as_of))
     period_lines = lines.where(month_ok).where(in_period("order_ts", period, as_of))
     by_product = sales.with_current_name(sales.product_totals(period_lines), dims.products)
-    cards = dashboard._cards(dashboard._card_rows(by_product, period_headers))
+    cards = dashboard.cards_from_rows(dashboard.card_rows(by_product, period_headers))
     pairs = period_lines.select("order_id", "product_id").distinct()
     by_category = pairs.join(sales.product_categories(dims.products, dims.categories), "product_id").groupBy("category").agg(
         F.count_distinct("order_id").alias("order_count")
