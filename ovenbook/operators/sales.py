@@ -125,12 +125,7 @@ def sales_by_category(order_details: DataFrame, pos_orders: DataFrame, products:
     partitions, then matched to categories; the distinct count runs as a partial aggregation.
     """
     lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of), header_cols=(), id_range=True)
-    pairs = lines.select("order_id", "product_id").distinct()
-    counted = (
-        pairs.join(product_categories(products, categories), "product_id")
-        .groupBy("category")
-        .agg(F.count_distinct("order_id").alias("order_count"))
-    )
+    counted = category_order_counts(lines, products, categories)
     if not include_empty:
         return counted
     every = category_groups(categories).select("category")
@@ -139,6 +134,16 @@ def sales_by_category(order_details: DataFrame, pos_orders: DataFrame, products:
     )
 
 
+def category_order_counts(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Distinct orders per category group among sold ``lines``."""
+    pairs = lines.select("order_id", "product_id").distinct()
+    return (
+        pairs.join(product_categories(products, categories), "product_id")
+        .groupBy("category")
+        .agg(F.count_distinct("order_id").alias("order_count"))
+    )
+
+
 def top_product(order_details: DataFrame, pos_orders: DataFrame, products: DataFrame, period: str = "year", as_of=None) -> DataFrame:
     """The product with the largest summed quantity; ties go to the smallest product_id."""
     by_product = sales_by_product(order_details, pos_orders, products, period, as_of)

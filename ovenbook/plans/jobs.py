@@ -41,12 +41,13 @@ def _write_ordered(df: DataFrame, path: str, order_cols: list[str], partition_by
 
 def refresh_dashboard(t: Tables, period: str, as_of, target: str) -> DataFrame:
     """Compute the card row, sales by product and orders by category for one period and store
-    all three under ``target``. The period's per-product totals are computed once and shared."""
+    all three under ``target``. The period's lines (and their id ranges) are worked out once;
+    the per-product totals are computed once and shared by the cards and the product table."""
     headers = orders_in_period(t.pos_orders, period, as_of)
     lines = sold_lines(t.order_details, headers, header_cols=(), id_range=True)
     by_product = materialize(with_current_name(product_totals(lines), t.products))
     cards = dashboard.cards_from_rows(dashboard.card_rows(by_product, headers))
-    by_category = sales.sales_by_category(t.order_details, t.pos_orders, t.products, t.categories, period, as_of)
+    by_category = sales.category_order_counts(lines, t.products, t.categories)
     write_table(by_product.select("product_id", "name", "total_qty", "revenue"), f"{target}/sales_by_product")
     write_table(by_category, f"{target}/sales_by_category")
     write_table(cards.coalesce(1), f"{target}/cards")
