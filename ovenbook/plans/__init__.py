@@ -1,0 +1,22 @@
+"""Jobs of (spark, source folder, parameters), by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def jobs_by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the plan modules (a public function of ``spark`` and ``source``), by name."""
+    from ovenbook.plans import backoffice, jobs, reports, streams, till
+
+    found: dict[str, Callable[..., DataFrame]] = {}
+    for module in (reports, till, backoffice, jobs, streams):
+        for name, value in vars(module).items():
+            if not inspect.isfunction(value) or name.startswith("_") or value.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(value).parameters)[:2] == ["spark", "source"]:
+                found[name] = value
+    return found

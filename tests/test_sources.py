@@ -16,3 +16,11 @@ def test_tables_read_under_declared_schemas(spark):
 def test_database_maps_cover_every_column():
     for name, (_, columns) in DATABASE_TABLES.items():
         assert list(columns) == schemas.TABLES[name].fieldNames()
+
+
+def test_every_job_is_listed_by_name():
+    from ovenbook.plans import jobs_by_name
+
+    jobs = jobs_by_name()
+    assert {"sales_by_product", "checkout_batch", "live_dashboard_stream", "apply_product_changes"} <= set(jobs)
+    assert "refresh_dashboard" not in jobs  # takes tables, not a source folder
