@@ -18,6 +18,7 @@ the history: everything lives in the batch-keyed tables, and a replayed batch re
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ovenbook import schemas
+from ovenbook.functions.money import mean_cents, money_text
 from ovenbook.functions.periods import in_period, order_month_filter
-from ovenbook.operators import dashboard, sales
+from ovenbook.operators import sales
 from ovenbook.operators.sales import LINE_COLUMNS
 from ovenbook.sources import Tables, read_stream
 from ovenbook.streaming.common import DRAIN_TRIGGER, LIVE_TRIGGER
@@ -162,49 +164,142 @@ class ProductTotals:
 
 # Live dashboard --------------------------------------------------------------------------------
 
-def refresh_from_store(spark: SparkSession, ingest_root: str, dims_source: str, period: str, as_of, target: Snapshots, batch_id: int) -> None:
-    """Recompute the dashboard of ``period`` from the stored history and the current catalog.
+class LiveDashboard:
+    """The dashboard of one period, kept up to date incrementally from the ingest's stores.
 
-    Only the ``order_month`` partitions that can hold the period are read.
+    State after each micro-batch (all batch-versioned, so a replayed batch rebuilds its own):
+
+    * ``state_products``  quantity and revenue per product among the period's sold lines;
+    * ``state_headers``   order count and taxed takings of the period's headers (one row);
+    * ``state_pairs``     distinct (category, order) pairs of the period, appended per batch,
+                          and ``state_category_counts``, their count per category.
+
+    A micro-batch reads only the lines and headers it stored itself. The state is rebuilt from
+    the stored history, reading only the period's months, when the period's dates change (a
+    dashboard following the clock rolls over at midnight) or when the catalog's category
+    mapping changes, since history is reported under current categories. A rebuild starts a new
+    generation of pairs; older generations are ignored. Names are joined when the outputs are
+    written, so a renamed product shows its new name at once.
     """
-    ingest = OrderIngest(spark, ingest_root)
-    dims = Tables(spark, dims_source)
-    headers = ingest.stored_headers()
-    lines = ingest.stored_lines()
-    if headers is None:
-        headers = spark.createDataFrame([], schemas.POS_ORDERS).withColumn("order_month", F.lit(None).cast("int"))
-    if lines is None:
-        lines = spark.createDataFrame([], "order_id long, product_id long, quantity decimal(15,3), price decimal(12,2), "
-                                          "order_ts timestamp_ntz, user_id long, order_month int")
-    month_ok = order_month_filter("order_month", period, as_of)
-    period_headers = headers.where(month_ok).where(in_period("order_ts", period, as_of))
-    period_lines = lines.where(month_ok).where(in_period("order_ts", period, as_of))
-    by_product = sales.with_current_name(sales.product_totals(period_lines), dims.products)
-    cards = dashboard.cards_from_rows(dashboard.card_rows(by_product, period_headers))
-    pairs = period_lines.select("order_id", "product_id").distinct()
-    by_category = pairs.join(sales.product_categories(dims.products, dims.categories), "product_id").groupBy("category").agg(
-        F.count_distinct("order_id").alias("order_count")
-    )
-    root = target.path
-    by_product.select("product_id", "name", "total_qty", "revenue").write.mode("overwrite").parquet(
-        f"{root}_sales_by_product/version={batch_id}")
-    by_category.write.mode("overwrite").parquet(f"{root}_sales_by_category/version={batch_id}")
-    target.write(cards.coalesce(1), batch_id)
+
+    def __init__(self, spark: SparkSession, root: str, dims_source: str, period: str, as_of=None):
+        root = root.rstrip("/")
+        self.spark, self.dims_source, self.period, self.as_of = spark, dims_source, period, as_of
+        self.ingest = OrderIngest(spark, f"{root}/history")
+        board = f"{root}/dashboard"
+        self.products = Snapshots(spark, f"{board}/state_products")
+        self.headers = Snapshots(spark, f"{board}/state_headers")
+        self.pairs = BatchLog(spark, f"{board}/state_pairs")
+        self.counts = Snapshots(spark, f"{board}/state_category_counts")
+        self.key = Snapshots(spark, f"{board}/state_key")
+        self.cards = Snapshots(spark, f"{board}/cards")
+        self.by_product = Snapshots(spark, f"{board}/sales_by_product")
+        self.by_category = Snapshots(spark, f"{board}/sales_by_category")
+
+    def _day(self):
+        return self.as_of if self.as_of is not None else dt.date.today()
+
+    def _key(self, mapping: DataFrame, day) -> dict:
+        row = mapping.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("product_id", "category")).alias("h")).first()
+        return {"period": self.period, "day": str(day), "n": int(row["n"]), "h": None if row["h"] is None else int(row["h"])}
+
+    def _in_period(self, rows: DataFrame | None, day) -> DataFrame | None:
+        if rows is None:
+            return None
+        return rows.where(order_month_filter("order_month", self.period, day)).where(in_period("order_ts", self.period, day))
+
+    def update(self, batch_id: int) -> None:
+        spark, day = self.spark, self._day()
+        dims = Tables(spark, self.dims_source)
+        mapping = sales.product_categories(dims.products, dims.categories)
+        key = self._key(mapping, day)
+        previous = self.key.latest(before=batch_id)
+        previous = None if previous is None else previous.first().asDict()
+        incremental = previous is not None and {k: previous[k] for k in key} == key
+        generation = previous["generation"] if incremental else batch_id
+
+        if incremental:
+            lines = self._in_period(self.ingest.lines.of(batch_id), day)
+            headers = self._in_period(self.ingest.headers.of(batch_id), day)
+            earlier = self.pairs.before(batch_id)
+            earlier = None if earlier is None else earlier.where(F.col("generation") == generation).drop("generation")
+            bases = (self.products.latest(before=batch_id), self.headers.latest(before=batch_id),
+                     self.counts.latest(before=batch_id))
+        else:
+            lines = self._in_period(self.ingest.stored_lines(), day)
+            headers = self._in_period(self.ingest.stored_headers(), day)
+            earlier, bases = None, (None, None, None)
+
+        delta = sales.product_totals(lines) if lines is not None else spark.createDataFrame(
+            [], "product_id long, total_qty decimal(25,3), revenue decimal(38,5)")
+        totals = delta if bases[0] is None else bases[0].unionByName(delta)
+        self.products.write(totals.groupBy("product_id").agg(
+            F.sum("total_qty").cast("decimal(25,3)").alias("total_qty"),
+            F.sum("revenue").cast("decimal(38,5)").alias("revenue"),
+        ), batch_id)
+
+        head = spark.createDataFrame([(0, None)], "n long, amount decimal(28,2)")
+        if headers is not None:
+            head = head.unionByName(headers.agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
+        if bases[1] is not None:
+            head = head.unionByName(bases[1])
+        self.headers.write(head.agg(F.sum("n").cast("long").alias("n"), F.sum("amount").cast("decimal(28,2)").alias("amount")), batch_id)
+
+        pairs = spark.createDataFrame([], "category string, order_id long")
+        if lines is not None:
+            pairs = lines.select("order_id", "product_id").join(mapping, "product_id").select("category", "order_id").distinct()
+            if earlier is not None:
+                pairs = pairs.join(earlier, ["category", "order_id"], "left_anti")
+        self.pairs.write(pairs.withColumn("generation", F.lit(generation).cast("long")), batch_id)
+        added = self.pairs.of(batch_id)
+        counts = spark.createDataFrame([], "category string, order_count long")
+        if added is not None:
+            counts = counts.unionByName(added.groupBy("category").agg(F.count(F.lit(1)).alias("order_count")))
+        if bases[2] is not None:
+            counts = counts.unionByName(bases[2])
+        self.counts.write(counts.groupBy("category").agg(F.sum("order_count").cast("long").alias("order_count")), batch_id)
+
+        self.key.write(spark.createDataFrame([{**key, "generation": generation}],
+                                             "period string, day string, n long, h long, generation long"), batch_id)
+        self._publish(dims, batch_id)
+
+    def _publish(self, dims: Tables, batch_id: int) -> None:
+        totals = self.products.latest(before=batch_id + 1)
+        by_product = sales.with_current_name(totals, dims.products).select("product_id", "name", "total_qty", "revenue")
+        self.by_product.write(by_product, batch_id)
+        self.by_category.write(self.counts.latest(before=batch_id + 1).where(F.col("order_count") > 0), batch_id)
+        self.cards.write(self._cards(by_product, self.headers.latest(before=batch_id + 1)), batch_id)
+
+    @staticmethod
+    def _cards(by_product: DataFrame, head: DataFrame) -> DataFrame:
+        """The card row from the per-product totals and the one-row header totals."""
+        product_side = by_product.agg(
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,5)").alias("total_revenue"),
+            F.count(F.lit(1)).cast("long").alias("products_sold"),
+            F.max_by("name", F.struct("total_qty", -F.col("product_id"))).alias("_top"),
+        ).withColumn("_k", F.lit(0))
+        joined = product_side.join(head.withColumn("_k", F.lit(0)), "_k")
+        avg = F.coalesce(mean_cents(F.col("amount"), F.col("n")), F.lit(0).cast("decimal(18,2)"))
+        return joined.select(
+            "total_revenue", "products_sold", F.col("n").alias("order_count"), avg.alias("avg_order_value"),
+            F.coalesce("_top", F.lit("-")).alias("top_product"),
+            money_text(F.col("total_revenue")).alias("total_revenue_text"), money_text(avg).alias("avg_order_value_text"),
+        ).coalesce(1)
 
 
 def start_live_dashboard(spark: SparkSession, headers_path: str, lines_path: str, dims_source: str, root: str,
                          period: str = "year", as_of=None, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the dashboard's cards, sales by product and orders by category current as orders
-    arrive, refreshing every 30 seconds by default. Products and categories are re-read at each
-    refresh, so history shows under current names; late orders count in their own period."""
-    cards = Snapshots(spark, f"{root.rstrip('/')}/dashboard/cards")
-    ingest_root = f"{root.rstrip('/')}/history"
+    arrive, refreshing every 30 seconds by default. ``as_of`` None follows the clock. Products
+    and categories are re-read at each refresh, so history shows under current names; late
+    orders count in their own period."""
+    live = LiveDashboard(spark, root, dims_source, period, as_of)
 
     def refresh(_stored: DataFrame, batch_id: int) -> None:
-        refresh_from_store(spark, ingest_root, dims_source, period, as_of, cards, batch_id)
+        live.update(batch_id)
 
-    return start_order_ingest(spark, headers_path, lines_path, ingest_root, refresh,
+    return start_order_ingest(spark, headers_path, lines_path, f"{root.rstrip('/')}/history", refresh,
                               trigger or LIVE_TRIGGER, max_files_per_trigger)
 
 
@@ -212,6 +307,13 @@ def dashboard_cards_of(spark: SparkSession, root: str) -> DataFrame:
     return Snapshots(spark, f"{root.rstrip('/')}/dashboard/cards").latest()
 
 
+def dashboard_tables_of(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(sales by product, orders by category) of the last refresh."""
+    root = root.rstrip("/")
+    return (Snapshots(spark, f"{root}/dashboard/sales_by_product").latest(),
+            Snapshots(spark, f"{root}/dashboard/sales_by_category").latest())
+
+
 # Reference SQL (DuckDB): all-time sales by product, the final result of the running totals.
 
 ALL_TIME_SALES_BY_PRODUCT_SQL = """

@@ -94,6 +94,34 @@ def test_live_dashboard_equals_batch(spark, work):
                                                trigger={"availableNow": True}, max_files_per_trigger=1)
     run_to_end(query)
     same(order_streams.dashboard_cards_of(spark, f"{work}/live"), reports.dashboard_cards(spark, source, "month", "2024-12-31"))
+    by_product, by_category = order_streams.dashboard_tables_of(spark, f"{work}/live")
+    same(by_product, reports.sales_by_product(spark, source, "month", "2024-12-31"))
+    same(by_category, reports.sales_by_category(spark, source, "month", "2024-12-31"))
+
+
+def test_live_dashboard_rebuilds_when_categories_change(spark, work):
+    source = data_dir("sf0.001")
+    heads, lines, dims = f"{work}/heads", f"{work}/lines", f"{work}/dims"
+    split(f"{source}/pos_orders.parquet", heads, PIECES, ["order_ts"], first=2)
+    split(f"{source}/order_details.parquet", lines, PIECES, first=2)
+    for name in ("products", "categories"):
+        read_table(spark, source, name).write.parquet(f"{dims}/{name}.parquet")
+    live = f"{work}/live"
+    run_to_end(order_streams.start_live_dashboard(spark, heads, lines, dims, live, "year", "2024-12-31",
+                                                  trigger={"availableNow": True}, max_files_per_trigger=1))
+    # Every product moves to 'Bakery' before the rest of the orders arrive.
+    moved = f"{work}/dims2"
+    read_table(spark, source, "products").withColumn("category", F.lit("Bakery")).write.parquet(f"{moved}/products.parquet")
+    read_table(spark, source, "categories").write.parquet(f"{moved}/categories.parquet")
+    split(f"{source}/pos_orders.parquet", heads, PIECES, ["order_ts"])
+    split(f"{source}/order_details.parquet", lines, PIECES)
+    run_to_end(order_streams.start_live_dashboard(spark, heads, lines, moved, live, "year", "2024-12-31",
+                                                  trigger={"availableNow": True}, max_files_per_trigger=1))
+    _, by_category = order_streams.dashboard_tables_of(spark, live)
+    year = sales.orders_in_period(read_table(spark, source, "pos_orders"), "year", "2024-12-31")
+    sold = sales.sold_lines(read_table(spark, source, "order_details"), year, ())
+    expected = sales.category_order_counts(sold, read_table(spark, moved, "products"), read_table(spark, moved, "categories"))
+    same(by_category, expected)
 
 
 def test_checkout_stream_equals_batch_with_restart(spark, work):
