@@ -38,6 +38,9 @@ CLUSTER_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     # Shop wall-clock times are stored without zone; keep the session zone fixed.
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints of results no longer referenced are removed by Spark's cleaner, so a
+    # long-running session does not accumulate them in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -66,6 +69,7 @@ def build_local_session(cores: int = 8, partitions: int = 8, app: str = "ovenboo
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
