@@ -104,16 +104,24 @@ def dashboard_all_periods(order_details: DataFrame, pos_orders: DataFrame, produ
     """The cards of all five periods for one date, from one scan and one join of the lines.
 
     Each header is tagged with the periods it belongs to; headers in none are filtered out at the
-    scan. Lines join the tagged headers once and are then fanned out per period (at most five
-    copies, one per period), so the five card rows cost about one period's work.
+    scan. Lines join the tagged headers once, are summed per (set of periods, product) and only
+    then fanned out per period, so the five card rows cost about one period's work.
     """
     conditions = {p: in_period("order_ts", p, as_of) for p in PERIODS}
     tags = F.filter(F.array(*[F.when(c, F.lit(p)) for p, c in conditions.items()]), lambda x: x.isNotNull())
     headers = pos_orders.where(reduce(lambda a, b: a | b, conditions.values())).withColumn("periods", tags)
 
     lines = sold_lines(order_details, headers, header_cols=("periods",), id_range=True)
-    fanned = lines.select(F.explode("periods").alias("period"), "product_id", "quantity", "price")
-    by_product = with_current_name(product_totals(fanned, group_cols=("period",)), products)
+    # Pre-aggregate per (set of periods, product) before fanning out: a product has only a few
+    # distinct period sets, so the fan-out and its shuffle see a few rows per product, not every line.
+    per_tags = lines.groupBy("periods", "product_id").agg(
+        F.sum("quantity").alias("_qty"), F.sum(F.col("quantity") * F.col("price")).alias("_rev")
+    )
+    fanned = per_tags.select(F.explode("periods").alias("period"), "product_id", "_qty", "_rev")
+    totals = fanned.groupBy("period", "product_id").agg(
+        F.sum("_qty").cast("decimal(25,3)").alias("total_qty"), F.sum("_rev").cast("decimal(38,5)").alias("revenue")
+    )
+    by_product = with_current_name(totals, products)
     header_rows = headers.select(F.explode("periods").alias("period"), "total_amount")
 
     seeds = pos_orders.sparkSession.range(1).select(
