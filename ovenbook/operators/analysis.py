@@ -1,8 +1,8 @@
 """Approximate reports, the stock ledger and the December demand forecast.
 
-Approximate counts use Spark's HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-quantiles (``percentile_approx``): both merge partial sketches, so their cost stays one small
-aggregation however large the history grows.
+Approximate counts use HyperLogLog sketches (``hll_sketch_agg`` and ``approx_count_distinct``)
+and Greenwald-Khanna quantiles (``percentile_approx``): all merge partial sketches, so their cost
+stays one small aggregation however large the history grows.
 """
 
 from __future__ import annotations
@@ -17,14 +17,21 @@ from ovenbook.operators.sales import orders_in_period, product_categories, sold_
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_category_order_counts(order_details, pos_orders, products, categories, period="year", as_of=None, rsd: float = 0.01) -> DataFrame:
-    """Orders per category from HyperLogLog sketches (relative standard deviation ``rsd``)."""
+def approx_category_order_counts(order_details, pos_orders, products, categories, period="year", as_of=None,
+                                 lg_config_k: int = 14) -> DataFrame:
+    """Orders per category from mergeable HyperLogLog sketches.
+
+    One sketch of order ids is built per product (a partial aggregation, so the best seller
+    costs no more than any product), the sketches meet the category map one row per product,
+    and they are merged per category. With ``lg_config_k`` 14 the relative error is about 1%.
+    """
     lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of), header_cols=(), id_range=True)
+    per_product = lines.groupBy("product_id").agg(F.hll_sketch_agg("order_id", lg_config_k).alias("_sketch"))
     return (
-        lines.select("order_id", "product_id")
-        .join(product_categories(products, categories), "product_id")
+        per_product.join(product_categories(products, categories), "product_id")
         .groupBy("category")
-        .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("order_count_estimate"))
+        .agg(F.hll_union_agg("_sketch").alias("_sketch"))
+        .select("category", F.hll_sketch_estimate("_sketch").cast("double").alias("order_count_estimate"))
     )
 
 
