@@ -145,3 +145,46 @@ SELECT lower(regexp_replace(username, '^\\s+|\\s+$', '', 'g')) AS name_key,
        count(*) AS user_count, list_sort(list(user_id)) AS user_ids
 FROM users GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def late_synced_orders(pos_orders: DataFrame, min_lag_hours: float = 1.0, block: int = 1 << 16) -> DataFrame:
+    """Headers whose time is at least ``min_lag_hours`` older than the latest time among all
+    headers with a smaller order id: orders a till kept offline and synced later, which the
+    dashboard counts in their old period.
+
+    The latest earlier time is a running maximum over ``order_id``, computed in blocks of
+    ``block`` ids: a window inside each block, and a window over the per-block maxima (one row
+    per block), so no task holds more than one block of headers.
+    Columns: order_id, order_ts, user_id, latest_earlier_ts, lag_hours.
+    """
+    from pyspark.sql import Window
+
+    rows = pos_orders.select("order_id", "order_ts", "user_id").withColumn(
+        "_blk", F.floor(F.col("order_id") / F.lit(block)).cast("long")
+    )
+    inside = Window.partitionBy("_blk").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_before_in_block", F.max("order_ts").over(inside))
+    per_block = rows.groupBy("_blk").agg(F.max("order_ts").alias("_block_max"))
+    earlier_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select("_blk", F.max("_block_max").over(earlier_blocks).alias("_before_blocks"))
+    joined = rows.join(F.broadcast(offsets), "_blk")
+    latest = F.greatest(F.col("_before_in_block"), F.col("_before_blocks"))
+    lag = (F.unix_micros(F.col("_latest").cast("timestamp")) - F.unix_micros(F.col("order_ts").cast("timestamp"))) / F.lit(3.6e9)
+    return (
+        joined.withColumn("_latest", latest)
+        .where(F.col("_latest").isNotNull())
+        .withColumn("lag_hours", lag.cast("double"))
+        .where(F.col("lag_hours") >= F.lit(float(min_lag_hours)))
+        .select("order_id", "order_ts", "user_id", F.col("_latest").alias("latest_earlier_ts"), "lag_hours")
+    )
+
+
+LATE_SYNCED_ORDERS_SQL = """
+WITH r AS (
+  SELECT order_id, order_ts, user_id,
+         max(order_ts) OVER (ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_ts
+  FROM pos_orders)
+SELECT order_id, order_ts, user_id, latest_earlier_ts,
+       (epoch_us(latest_earlier_ts) - epoch_us(order_ts)) / 3.6e9 AS lag_hours
+FROM r WHERE latest_earlier_ts IS NOT NULL AND (epoch_us(latest_earlier_ts) - epoch_us(order_ts)) / 3.6e9 >= 1.0
+"""

@@ -253,3 +253,7 @@ def weekday_category_revenue(spark: SparkSession, source: str) -> DataFrame:
 def reorder_alerts(spark: SparkSession, source: str, snapshot: str = "2024-12-01", horizon_days: int = 7) -> DataFrame:
     t = Tables(spark, source)
     return analysis.reorder_alerts(t.order_details, t.pos_orders, t.products, snapshot, horizon_days)
+
+
+def late_synced_orders(spark: SparkSession, source: str, min_lag_hours: float = 1.0) -> DataFrame:
+    return quality.late_synced_orders(Tables(spark, source).pos_orders, min_lag_hours)

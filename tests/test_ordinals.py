@@ -33,3 +33,28 @@ def test_global_ordinal_is_dense_and_ordered(spark):
     df = spark.createDataFrame(rows, "a long, b long").repartition(11)
     got = sorted((r["a"], r["b"], r["n"]) for r in global_ordinal(df, ["a", "b"], "n", partitions=6).collect())
     assert [n for _, _, n in got] == list(range(1, len(rows) + 1))
+
+
+def test_late_synced_orders_match_brute_force(spark):
+    import datetime as dt
+
+    from ovenbook import schemas
+    from ovenbook.operators.quality import late_synced_orders
+
+    rnd = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for order_id in range(1, 400):
+        ts = start + dt.timedelta(hours=order_id)
+        if rnd.random() < 0.1:
+            ts -= dt.timedelta(hours=rnd.choice([0.5, 2, 30]))  # made-up offline sync delays
+        rows.append((order_id, ts, 1, None, "Cash"))
+    df = spark.createDataFrame(rows, schemas.POS_ORDERS)
+    got = {r["order_id"] for r in late_synced_orders(df, 1.0, block=16).collect()}
+    expected = set()
+    latest = None
+    for order_id, ts, *_ in rows:
+        if latest is not None and (latest - ts).total_seconds() / 3600 >= 1.0:
+            expected.add(order_id)
+        latest = ts if latest is None else max(latest, ts)
+    assert got == expected and expected

@@ -51,6 +51,7 @@ CASES = [
     (reports.oversold_products, quality.OVERSOLD_PRODUCTS_SQL),
     (reports.duplicate_product_names, quality.DUPLICATE_PRODUCT_NAMES_SQL),
     (reports.duplicate_usernames, quality.DUPLICATE_USERNAMES_SQL),
+    (reports.late_synced_orders, quality.LATE_SYNCED_ORDERS_SQL),
 ]
 
 
