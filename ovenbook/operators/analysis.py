@@ -54,10 +54,9 @@ def approx_heavy_products(order_details, pos_orders, products, min_share: float
     lines = sold_lines(order_details, pos_orders, header_cols=())
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     known = counts.join(products.select("product_id"), "product_id", "left_semi")
-    whole = known.agg(F.sum("_n").alias("_total")).withColumn("_k", F.lit(0))
-    shares = known.withColumn("_k", F.lit(0)).join(F.broadcast(whole), "_k")
-    share = F.col("_n") / F.col("_total")
-    return shares.where(share >= min_share).select("product_id", share.cast("double").alias("share_estimate"))
+    total = known.agg(F.sum("_n")).first()[0] or 0  # one number: all sold lines
+    share = F.col("_n") / F.lit(max(int(total), 1))
+    return known.where(share >= min_share).select("product_id", share.cast("double").alias("share_estimate"))
 
 
 def approx_order_value_quantiles(pos_orders: DataFrame, quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:

@@ -273,12 +273,14 @@ class LiveDashboard:
     @staticmethod
     def _cards(by_product: DataFrame, head: DataFrame) -> DataFrame:
         """The card row from the per-product totals and the one-row header totals."""
+        totals = head.first()
         product_side = by_product.agg(
             F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,5)").alias("total_revenue"),
             F.count(F.lit(1)).cast("long").alias("products_sold"),
             F.max_by("name", F.struct("total_qty", -F.col("product_id"))).alias("_top"),
-        ).withColumn("_k", F.lit(0))
-        joined = product_side.join(head.withColumn("_k", F.lit(0)), "_k")
+        )
+        joined = product_side.withColumn("n", F.lit(int(totals["n"] or 0)).cast("long")).withColumn(
+            "amount", F.lit(totals["amount"]).cast("decimal(28,2)"))
         avg = F.coalesce(mean_cents(F.col("amount"), F.col("n")), F.lit(0).cast("decimal(18,2)"))
         return joined.select(
             "total_revenue", "products_sold", F.col("n").alias("order_count"), avg.alias("avg_order_value"),

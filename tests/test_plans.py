@@ -58,3 +58,12 @@ def test_year_blind_month_reads_one_id_range_per_year(spark):
     assert 1 <= len(ranges) <= 3  # December 2023 and December 2024, plus late-synced stragglers
     ids = [r[0] for r in headers.select("order_id").collect()]
     assert all(any(lo <= i <= hi for lo, hi in ranges) for i in ids)
+
+
+@pytest.mark.parametrize("job", [
+    reports.dashboard_cards, reports.category_revenue_share, reports.approx_heavy_products,
+    reports.sales_by_category_all, reports.year_over_year_monthly, reports.empty_categories, till.open_carts,
+])
+def test_batch_plans_have_no_cross_join(spark, job):
+    plan = plan_of(job(spark, data_dir("sf0.001")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
