@@ -8,7 +8,6 @@ file system; the library never falls back to a machine-local folder there. Only
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,7 +79,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored results, made ready for ``checkpoint()``.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set,
-    a local session gets a new temporary folder and the setting is filled in; a cluster session
+    a local session gets a new temporary folder, which its context remembers; a cluster session
     raises, since a machine-local folder would be lost with its executor.
     """
     sc = spark.sparkContext
@@ -89,7 +88,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on {sc.master}")
         root = tempfile.mkdtemp(prefix="ovenbook-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -106,8 +104,5 @@ def materialize(df):
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new folder's path for one run of a job, under the checkpoint root; Spark makes it on write."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
