@@ -68,7 +68,7 @@ def _index(docs: DataFrame, id_column: str, text_column: str, bucket_bytes: int)
     distinct = entries.filter("row = lead")
     depth, directory = _directory(distinct, bucket_bytes)
     buckets = 1 + max(directory)
-    pointers = docs.sparkSession.createDataFrame(list(enumerate(directory)), "prefix long, bucket int")
+    pointers = stored(docs.sparkSession.createDataFrame(list(enumerate(directory)), "prefix long, bucket int"), "directory")
     owned = (
         distinct.withColumn("prefix", F.shiftrightunsigned("key", 64 - depth))
         .join(pointers, "prefix")
