@@ -47,13 +47,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder, end = PieceEncoder(tokenizer), end_id.to_bytes(4, "little")
         for batch in small_batches(batches):
             words = pc.ascii_split_whitespace(batch["text"])
-            ids, _, counts = encoder.encode(words.flatten())
-            ends = np.concatenate([[0], np.cumsum(counts)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-            texts = [ids[a:b].astype("<u4").tobytes() + end_id.to_bytes(4, "little") for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.binary()), pa.array(np.diff(ends) + 1)], ["id", "ids", "loss"])
+            tokens = encoder.encode(words.flatten())
+            cuts = (words.offsets.to_numpy() - words.offsets[0].as_py()).tolist()
+            ids = [b"".join(tokens[a:b]) + end for a, b in zip(cuts, cuts[1:], strict=False)]
+            loss = pa.array([len(i) // 4 for i in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.binary()), loss], ["id", "ids", "loss"])
 
     named = docs.select(docs[id_column].alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     return named.mapInArrow(encode, f"id {named.schema['id'].dataType.simpleString()}, ids binary, loss long")

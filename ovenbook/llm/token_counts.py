@@ -31,11 +31,13 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pattern = PieceEncoder(tokenizer), regex.compile(PIECES)
+        encoder, pattern = PieceEncoder(tokenizer, separator="\n", places=True), regex.compile(PIECES)
         for batch in small_batches(batches):
             texts = batch["text"].to_pylist()
             pieces = pa.array([p for t in texts for p in pattern.findall(t)], pa.string())
-            _, places, counts = encoder.encode(pieces)
+            found = encoder.encode(pieces)
+            places = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
+            counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
             chars = pc.utf8_length(pieces).to_numpy()
             token_starts = np.repeat(np.cumsum(chars) - chars, counts) + places
             # All texts of the batch lie end to end, and so do their sections.

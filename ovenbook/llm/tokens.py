@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from tokenizers import Tokenizer
 
 BATCH_ROWS = 1000
 REMEMBERED = 400_000
+TOGETHER = 2000
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -25,41 +25,42 @@ class PieceEncoder:
     """Encodes pieces of text that no token crosses, each distinct piece once.
 
     Words repeat so often that this is many times faster than encoding whole texts, and gives the
-    same ids. Up to ``REMEMBERED`` pieces are kept for later batches; then it starts afresh.
+    same tokens. Up to ``REMEMBERED`` pieces are kept for later batches; then it starts afresh.
+
+    ``encode`` gives, for every piece, unsigned 32-bit numbers as little-endian bytes: the token ids,
+    or with ``places`` the characters at which its tokens start. New pieces are encoded together with
+    a ``separator`` between them, white space that joins no piece; pieces of white space go alone.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, separator: str = " ", places: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.places = np.empty(0, np.int32)
-        self.first = np.zeros(1, np.int64)
+        self.separator = separator
+        self.places = places
+        self.known: dict[str, bytes] = {}
 
-    def learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        ids = [e.ids for e in found]
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-        self.places = np.concatenate([self.places, np.fromiter((o[0] for e in found for o in e.offsets), np.int32)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
-
-    def encode(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids in order, where each token starts within its piece (characters), and the number
-        of tokens of each piece."""
+    def encode(self, pieces: pa.StringArray) -> list[bytes]:
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
-            self.forget()
-        if new := [p for p in distinct if p not in self.known]:
-            self.learn(new)
-        if not distinct:
-            return self.ids[:0], self.places[:0], np.empty(0, np.int64)
-        piece = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        counts = self.first[piece + 1] - self.first[piece]
-        ends = np.cumsum(counts)
-        at = np.arange(ends[-1]) + np.repeat(self.first[piece] - ends + counts, counts)
-        return self.ids[at], self.places[at], counts
+            self.known = {}
+        new = [p for p in distinct if p not in self.known]
+        blank = [p for p in new if p.isspace()]
+        self._learn(blank, 1)
+        self._learn([p for p in new if not p.isspace()], TOGETHER)
+        tokens = [self.known[p] for p in distinct]
+        return [tokens[i] for i in coded.indices.to_numpy().tolist()]
+
+    def _learn(self, pieces: list[str], together: int) -> None:
+        for at in range(0, len(pieces), together):
+            some = pieces[at : at + together]
+            found = self.tokenizer.encode(self.separator.join(some), add_special_tokens=False)
+            lengths = np.fromiter(map(len, some), np.int64, len(some))
+            first = np.cumsum(lengths + 1) - lengths - 1
+            starts = np.fromiter((o[0] for o in found.offsets), np.int64, len(found))
+            piece = np.searchsorted(first, starts, side="right") - 1
+            inside = starts - first[piece]
+            own = inside < lengths[piece]  # the rest are tokens of separators
+            values = (inside if self.places else np.array(found.ids, np.int64))[own].astype("<u4").tobytes()
+            cuts = (4 * np.searchsorted(piece[own], np.arange(len(some) + 1))).tolist()
+            self.known.update((p, values[a:b]) for p, a, b in zip(some, cuts, cuts[1:], strict=False))
