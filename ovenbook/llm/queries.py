@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.llm import decontamination, exact_copies, packing, quality, simhash, token_counts
+from ovenbook.llm import chat, decontamination, exact_copies, packing, quality, repeated_lines, sharding, simhash, token_counts
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -67,3 +67,29 @@ def find_benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def place_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's shard of 16 and slot there, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    sized = _table(spark, source, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law")
+    )
+    grown = sharding.shard_of(F.col("doc_id"), sharding.shard_tree(sharding.BASE_SHARDS + 1))
+    return sharding.assign_shards(sized).withColumn("grown_shard", grown)
+
+
+def digest_examples(turns: DataFrame) -> DataFrame:
+    """Format conversations and read every one back from its examples, with digests of its turns and
+    of its trainable text."""
+    found = chat.summarize_examples(chat.format_conversations(turns))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("replies").cast("long").alias("loss_chars"), F.sha2("replies", 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def find_line_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Every line that repeats an earlier one, exactly or but for one word."""
+    return repeated_lines.find_repeated_lines(_table(spark, source, "documents"))
