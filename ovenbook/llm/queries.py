@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.llm import chat, decontamination, exact_copies, packing, quality, repeated_lines, sharding, simhash, token_counts
+from ovenbook.llm import chat, decontamination, exact_copies, ngram_trie, packing, quality, repeated_lines, sharding, simhash, token_counts
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -93,3 +93,12 @@ def digest_examples(turns: DataFrame) -> DataFrame:
 def find_line_copies(spark: SparkSession, source: str) -> DataFrame:
     """Every line that repeats an earlier one, exactly or but for one word."""
     return repeated_lines.find_repeated_lines(_table(spark, source, "documents"))
+
+
+def score_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's probability under a word-pair model; a seventh of the ids is held out."""
+    docs, held_out = _table(spark, source, "documents"), _fold(F.col("doc_id"), 7) == 2
+    model = ngram_trie.train(docs.filter(~held_out))
+    return ngram_trie.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
