@@ -35,7 +35,7 @@ from ovenbook.llm.tokens import small_batches
 from ovenbook.session import new_work_dir
 
 SMOOTHING = 2000.0
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 1_000_000
 STEPS = 2000  # of a rounded log10 probability: 0.0005 each
 END = xxh64_intdigest(b" ")  # no word holds white space
 
