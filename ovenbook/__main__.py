@@ -11,7 +11,10 @@ from ovenbook.plans import jobs_by_name
 
 
 def _typed(fn, key: str, text: str):
-    default = inspect.signature(fn).parameters[key].default
+    parameter = inspect.signature(fn).parameters[key]
+    default = parameter.default
+    if default is None and str(parameter.annotation).startswith("int"):
+        return int(text)
     if isinstance(default, bool):
         return text.lower() in {"1", "true", "yes"}
     if isinstance(default, int):

@@ -115,6 +115,7 @@ def category_revenue_share(order_details, pos_orders, products, categories, peri
     """Revenue per category for a period and its share of the period's whole revenue.
 
     The whole includes products of no category, so shares may sum to less than one.
+    Where all lines of the period were sold at a price of zero, the shares are null.
     """
     by_product = sales_by_product(order_details, pos_orders, products, period, as_of)
     per_category = (
@@ -124,7 +125,7 @@ def category_revenue_share(order_details, pos_orders, products, categories, peri
     )
     # At most one row per category group plus the uncategorized row, so one window holds all.
     whole = F.sum("revenue").over(Window.partitionBy())
-    share = F.col("revenue").cast("double") / whole.cast("double")
+    share = F.try_divide(F.col("revenue").cast("double"), whole.cast("double"))
     return per_category.select("category", "revenue", share.alias("share")).where(F.col("category").isNotNull())
 
 

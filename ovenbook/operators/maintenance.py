@@ -64,7 +64,7 @@ def _not_number(text: Column) -> Column:
 def validate_products(changes: DataFrame, categories: tuple[str, ...] = PRODUCT_CATEGORIES) -> DataFrame:
     """Each save with the first failing rule of the product form, or null when it passes."""
     kg, unit, stock = ws_trim("price_per_kg"), ws_trim("price_per_unit"), ws_trim("stock_quantity")
-    negative = stock.rlike(NEGATIVE_NUMBER) & (F.substring(stock, 2, 1 << 20).try_cast("decimal(38,2)") > 0)
+    negative = stock.rlike(NEGATIVE_NUMBER) & (F.regexp_replace(stock, "^.", "").try_cast("decimal(38,2)") > 0)
     reason = (
         F.when(is_blank("name"), F.lit("name_empty"))
         .when(~F.coalesce(F.col("category").isin(*categories), F.lit(False)), F.lit("category_invalid"))
@@ -269,7 +269,7 @@ def relabel_products(changes: DataFrame, categories: DataFrame, products: DataFr
     """Products of a renamed category carry its new name; the latest rename of an old name wins."""
     renames = applied_renames(changes, categories)
     by_old = renames.groupBy(label_key("old").alias("_key")).agg(F.max_by("new", "seq").alias("_new"))
-    joined = products.withColumn("_key", label_key("category")).join(F.broadcast(by_old), "_key", "left")
+    joined = products.withColumn("_key", label_key("category")).join(by_old, "_key", "left")
     return joined.select("product_id", F.coalesce(F.col("_new"), F.col("category")).alias("category"))
 
 

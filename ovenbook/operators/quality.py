@@ -50,7 +50,7 @@ def uncategorized_products(products: DataFrame, categories: DataFrame) -> DataFr
     keys = categories.select(label_key("category").alias("_key"))
     return (
         products.withColumn("_key", label_key("category"))
-        .join(F.broadcast(keys), "_key", "left_anti")
+        .join(keys, "_key", "left_anti")
         .select("product_id", "name", "category")
     )
 
@@ -167,7 +167,7 @@ def late_synced_orders(pos_orders: DataFrame, min_lag_hours: float = 1.0, block:
     per_block = rows.groupBy("_blk").agg(F.max("order_ts").alias("_block_max"))
     earlier_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select("_blk", F.max("_block_max").over(earlier_blocks).alias("_before_blocks"))
-    joined = rows.join(F.broadcast(offsets), "_blk")
+    joined = rows.join(offsets, "_blk")
     latest = F.greatest(F.col("_before_in_block"), F.col("_before_blocks"))
     lag = (F.unix_micros(F.col("_latest").cast("timestamp")) - F.unix_micros(F.col("order_ts").cast("timestamp"))) / F.lit(3.6e9)
     return (

@@ -108,12 +108,12 @@ def category_groups(categories: DataFrame) -> DataFrame:
 def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """(product_id, category) for every product whose category text matches a category group.
 
-    The category table is the fixed list of the shop's categories, so it is broadcast.
+    Spark broadcasts the category table while it measures it to be small.
     """
     groups = category_groups(categories).select("category_key", "category")
     return (
         products.select("product_id", label_key("category").alias("category_key"))
-        .join(F.broadcast(groups), "category_key")
+        .join(groups, "category_key")
         .select("product_id", "category")
     )
 

@@ -198,9 +198,9 @@ def promise_report(df: DataFrame, table: str) -> DataFrame:
         nulls = nulls | F.col(col).isNull()
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(nulls).alias("_nulls"))
     return per_key.agg(
-        F.sum("_n").cast("long").alias("row_count"),
-        F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).cast("long").alias("key_repeats"),
-        F.sum("_nulls").cast("long").alias("null_violations"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)), F.lit(0)).cast("long").alias("key_repeats"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("long").alias("null_violations"),
     ).select(F.lit(table).alias("table_name"), "row_count", "key_repeats", "null_violations")
 
 
