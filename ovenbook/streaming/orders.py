@@ -4,8 +4,8 @@ Headers and lines arrive as two file streams, read as one stream of tagged rows
 sides of every micro-batch are handled together. Each micro-batch:
 
 1. stores its headers under their ``order_month``;
-2. matches the lines still waiting for a header plus the batch's lines against the stored
-   headers, de-duplicates them against the lines already stored (a re-sent copy may arrive many
+2. matches the lines still waiting for a header against the batch's headers, and the batch's
+   lines against the stored headers, de-duplicates them against the lines already stored (a re-sent copy may arrive many
    batches after its original) and stores the new ones under their ``order_month``;
 3. keeps the lines still lacking a header as the pending set (the quarantine, if the stream
    ends before their header arrives);
@@ -55,6 +55,12 @@ def order_stream(spark: SparkSession, headers_path: str, lines_path: str, max_fi
     return _tag(headers, "header").unionByName(_tag(lines, "line"))
 
 
+def id_span(lines: DataFrame) -> tuple[int, int] | None:
+    """The smallest and largest order id among ``lines``; None without any."""
+    row = lines.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
+
+
 class OrderIngest:
     """The stores of the order-history ingest under ``root``."""
 
@@ -86,23 +92,26 @@ class OrderIngest:
         )
         self.headers.write(new_headers, batch_id)
 
-        waiting = self.pending.latest(before=batch_id)
-        arrived = batch.where(F.col("kind") == "line").select(*LINE_COLUMNS)
-        candidates = (arrived if waiting is None else arrived.unionByName(waiting.select(*LINE_COLUMNS))).distinct()
-        span = candidates.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
-        headers = self.stored_headers(before=batch_id + 1)
-        if span["lo"] is None or headers is None:
-            self.pending.write(candidates, batch_id)
-            return spark.createDataFrame([], self._line_schema())
-        in_range = F.col("order_id").between(span["lo"], span["hi"])
-        known = headers.where(in_range).select("order_id", "order_ts", "user_id", "order_month")
-        matched = candidates.join(known, "order_id")
-        earlier = self.stored_lines(before=batch_id)
+        header_columns = ["order_id", "order_ts", "user_id", "order_month"]
+        arrived = batch.where(F.col("kind") == "line").select(*LINE_COLUMNS).distinct()
+        arriving = new_headers.select(*header_columns)
+        span, headers = id_span(arrived), self.stored_headers(before=batch_id + 1)
+        known, earlier = arriving, None
+        if span is not None and headers is not None:
+            in_range = F.col("order_id").between(*span)
+            known, earlier = headers.where(in_range).select(*header_columns), self.stored_lines(before=batch_id)
+        fresh = arrived.join(known, "order_id")
         if earlier is not None:
-            matched = matched.join(earlier.where(in_range).select(*LINE_COLUMNS), LINE_COLUMNS, "left_anti")
-        fresh = matched.select(*STORED_LINE_COLUMNS)
-        self.lines.write(fresh, batch_id)
-        self.pending.write(candidates.join(known.select("order_id"), "order_id", "left_anti"), batch_id)
+            fresh = fresh.join(earlier.where(in_range).select(*LINE_COLUMNS), LINE_COLUMNS, "left_anti")
+        unmatched = arrived.join(known, "order_id", "left_anti")
+        # A waiting line has no stored header, so only this batch's headers can release it.
+        waiting = self.pending.latest(before=batch_id)
+        if waiting is not None:
+            waiting = waiting.select(*LINE_COLUMNS)
+            fresh = fresh.unionByName(waiting.join(arriving, "order_id")).distinct()
+            unmatched = unmatched.unionByName(waiting.join(arriving, "order_id", "left_anti")).distinct()
+        self.lines.write(fresh.select(*STORED_LINE_COLUMNS), batch_id)
+        self.pending.write(unmatched, batch_id)
         stored = self.lines.of(batch_id)
         if stored is None:
             return spark.createDataFrame([], self._line_schema())
