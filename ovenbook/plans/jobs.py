@@ -11,6 +11,7 @@ never over the path they were read from.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from ovenbook.session import materialize, new_work_dir
 from ovenbook.sources import Tables, write_table
 from ovenbook.sources.sinks import snapshot_path
 from ovenbook.sources.tables import table_path
+from ovenbook.streaming.store import read_if_written
 
 AS_OF = "2024-12-31"
 
@@ -62,36 +64,66 @@ def dashboard_refresh(spark: SparkSession, source: str, period: str = "year", as
 
 # Checkout ------------------------------------------------------------------------------------
 
+def click_log_id(events: DataFrame) -> str:
+    """Names a click log by its rows, in whatever order they are stored."""
+    row = events.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*events.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}-{int(row['h'] or 0) % (1 << 64):016x}"
+
+
+def published_checkouts(spark: SparkSession, target: str) -> dict[str, str]:
+    """The folder of each published run under ``target``, by the id of its click log."""
+    rows = read_if_written(spark, f"{target.rstrip('/')}/published")
+    if rows is None:
+        return {}
+    first = rows.groupBy("clicks").agg(F.min_by("run", F.struct("published_at", "run")).alias("run"))
+    return {r["clicks"]: f"{target.rstrip('/')}/runs/{r['run']}" for r in first.collect()}  # one row per click log
+
+
+def read_checkouts(spark: SparkSession, target: str, table: str) -> DataFrame | None:
+    """``sales``, ``pos_orders``, ``order_details`` or ``quarantine`` of all published runs; None
+    before the first. What an unfinished run has written is never read."""
+    runs = published_checkouts(spark, target).values()
+    return spark.read.parquet(*(f"{run}/{table}" for run in runs)) if runs else None
+
+
 def checkout_batch(spark: SparkSession, source: str, start_id: int | None = None, tax_rate: str = "0.15",
                    target: str | None = None) -> DataFrame:
     """The till job over a click log.
 
-    Writes, under ``target``: rejected clicks with their reason (``quarantine``); one nested row
-    per order (``sales``), the record from which everything else is derived; order headers and
-    lines in the shop's layout (``pos_orders``, ``order_details``); and a new products snapshot
-    with stock reduced (``products``). Each output lives in a folder keyed by the run's first
-    order id, overwritten on a rerun, and a ``commits`` row written last marks the run complete,
-    so a reader never sees half an order and a rerun never duplicates one.
+    Writes rejected clicks with their reason (``quarantine``); one nested row per order
+    (``sales``), the record from which everything else is derived; order headers and lines in the
+    shop's layout (``pos_orders``, ``order_details``); and a new products snapshot with stock
+    reduced (``products``).
+
+    Each attempt writes to a folder of its own under ``target``, and one row in ``published``,
+    written last, makes all of it visible to ``read_checkouts`` at once. A click log is sold once:
+    a rerun over the same clicks returns the stored sales, also when its orders have since joined
+    the order history. That needs the same ``target``; without one, each call has a new folder.
     """
     t = Tables(spark, source)
     root = _target(spark, target, "checkout")
+    clicks = click_log_id(t.cart_events)
+    done = published_checkouts(spark, root).get(clicks)
+    if done is not None:
+        return spark.read.schema(schemas.SALES).parquet(f"{done}/sales")
+
+    run = uuid.uuid4().hex
+    out = f"{root}/runs/{run}"
     first_id = orders.next_order_id(t.pos_orders) if start_id is None else start_id
-    run = f"first_order_id={first_id}"
     checked, lines, numbered = orders.checkout_parts(t.cart_events, t.products, first_id, tax_rate)
-
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "cart_id", "seq", "ts", "user_id", "action", "product_id", "quantity", "reason"
     )
-    write_table(rejected, f"{root}/quarantine/{run}")
-
-    _write_ordered(orders.nest_sales(lines, numbered), f"{root}/sales/{run}", ["order_id"])
-    stored = spark.read.schema(schemas.SALES).parquet(f"{root}/sales/{run}")
-    _write_ordered(orders.sales_headers(stored), f"{root}/pos_orders/{run}", ["order_id"])
-    _write_ordered(orders.sales_details(stored), f"{root}/order_details/{run}", ["order_id", "product_id"])
-    write_table(orders.decrement_stock_by_sales(t.products, stored), f"{root}/products/{run}")
-    commit = spark.range(1).select(F.lit(first_id).cast("long").alias("first_order_id"),
-                                   F.lit(source).alias("source"), F.current_timestamp().alias("committed_at"))
-    write_table(commit, f"{root}/commits/{run}")
+    write_table(rejected, f"{out}/quarantine")
+    _write_ordered(orders.nest_sales(lines, numbered), f"{out}/sales", ["order_id"])
+    stored = spark.read.schema(schemas.SALES).parquet(f"{out}/sales")
+    _write_ordered(orders.sales_headers(stored), f"{out}/pos_orders", ["order_id"])
+    _write_ordered(orders.sales_details(stored), f"{out}/order_details", ["order_id", "product_id"])
+    write_table(orders.decrement_stock_by_sales(t.products, stored), f"{out}/products")
+    published = spark.range(1).select(
+        F.lit(clicks).alias("clicks"), F.lit(run).alias("run"), F.current_timestamp().alias("published_at")
+    )
+    published.write.mode("append").parquet(f"{root}/published")
     return stored
 
 
@@ -108,7 +140,7 @@ def sales_history(pos_orders: DataFrame, order_details: DataFrame) -> tuple[Data
     whose header is missing are kept aside, each distinct row once.
     """
     headers = with_order_month(pos_orders)
-    lines = order_details.select(*sales.LINE_COLUMNS).distinct()
+    lines = order_details.select(*sales.LINE_COLUMNS).repartition("order_id").distinct()
     matched = lines.join(headers.select("order_id", "order_ts", "user_id", "order_month"), "order_id")
     orphans = lines.join(headers.select("order_id"), "order_id", "left_anti")
     stored = matched.select("order_id", "product_id", "quantity", "price", "order_ts", "user_id", "order_month")

@@ -25,23 +25,47 @@ def test_checkout_batch_outputs_agree_and_rerun_is_idempotent(spark, target):
     first = jobs.checkout_batch(spark, source, target=target).count()
     again = jobs.checkout_batch(spark, source, target=target)
     assert again.count() == first
-    run = [d for d in os.listdir(f"{target}/sales") if d.startswith("first_order_id=")]
-    assert len(run) == 1
-    sales = spark.read.schema(schemas.SALES).parquet(f"{target}/sales/{run[0]}")
-    headers = spark.read.parquet(f"{target}/pos_orders/{run[0]}")
-    details = spark.read.parquet(f"{target}/order_details/{run[0]}")
+    (run,) = jobs.published_checkouts(spark, target).values()
+    sales = spark.read.schema(schemas.SALES).parquet(f"{run}/sales")
+    headers = spark.read.parquet(f"{run}/pos_orders")
+    details = spark.read.parquet(f"{run}/order_details")
     assert headers.count() == sales.count() == first
     assert details.count() == sales.select(F.explode("lines")).count()
     line_sums = sales.select("subtotal", F.aggregate("lines", F.lit(0).cast("decimal(38,2)"), lambda acc, l: acc + l["line_total"]).alias("s"))
     assert line_sums.where("subtotal <> s").count() == 0
     products = read_table(spark, source, "products")
-    stock = spark.read.parquet(f"{target}/products/{run[0]}")
+    stock = spark.read.parquet(f"{run}/products")
     sold = details.groupBy("product_id").agg(F.sum("quantity").alias("q"))
     check = products.join(stock.select("product_id", F.col("stock_quantity").alias("after")), "product_id").join(sold, "product_id", "left")
     assert check.where(F.col("stock_quantity") - F.coalesce("q", F.lit(0)) != F.col("after")).count() == 0
-    quarantine = spark.read.parquet(f"{target}/quarantine/{run[0]}")
+    quarantine = spark.read.parquet(f"{run}/quarantine")
     assert quarantine.where("reason IS NULL").count() == 0
-    assert spark.read.parquet(f"{target}/commits/{run[0]}").count() == 1
+    assert jobs.read_checkouts(spark, target, "pos_orders").count() == first
+
+
+def test_failed_checkout_shows_nothing(spark, target, monkeypatch):
+    source = data_dir("sf0.001")
+
+    def fail(*_):
+        raise RuntimeError("lost between two writes")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.orders, "sales_details", fail)
+        with pytest.raises(RuntimeError):
+            jobs.checkout_batch(spark, source, target=target)
+    assert jobs.read_checkouts(spark, target, "pos_orders") is None
+    stored = jobs.checkout_batch(spark, source, target=target)
+    assert jobs.read_checkouts(spark, target, "pos_orders").count() == stored.count()
+
+
+def test_clicks_are_sold_once_after_their_orders_joined_the_history(spark, target):
+    source = tempfile.mkdtemp(prefix="job-src-")
+    for name in ("products", "cart_events", "pos_orders"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{source}/{name}.parquet")
+    first = sorted(r["order_id"] for r in jobs.checkout_batch(spark, source, target=target).collect())
+    jobs.read_checkouts(spark, target, "pos_orders").write.mode("append").parquet(f"{source}/pos_orders.parquet")
+    again = sorted(r["order_id"] for r in jobs.checkout_batch(spark, source, target=target).collect())
+    assert again == first == sorted(r["order_id"] for r in jobs.read_checkouts(spark, target, "pos_orders").collect())
 
 
 def test_sales_history_rerun_adds_no_row(spark, target):
