@@ -21,27 +21,38 @@ def _label_filter(df: DataFrame, col: str, value: str | None) -> DataFrame:
     return df.where(label_key(col) == label_key(F.lit(value)))
 
 
-def browse_products(products: DataFrame, category: str | None = "Sweet", prefix: str | None = "go") -> DataFrame:
+def _sorted(rows: DataFrame, column: str | None, descending: bool, key: str) -> DataFrame:
+    """Rows in the order of a column, text ignoring case, ties by key; unordered for None."""
+    if column is None:
+        return rows
+    value = F.lower(column) if dict(rows.dtypes)[column] == "string" else F.col(column)
+    return rows.orderBy(value.desc() if descending else value.asc(), key)
+
+
+def browse_products(products: DataFrame, category: str | None = "Sweet", prefix: str | None = "go",
+                    sort_by: str | None = "name", descending: bool = False) -> DataFrame:
     """Products of a category (empty or 'All' for every one) whose name starts with ``prefix``."""
     rows = _label_filter(products, "category", category)
     if prefix:
         rows = rows.where(starts_with_ci("name", prefix))
-    return rows
+    return _sorted(rows, sort_by, descending, "product_id")
 
 
-def browse_users(users: DataFrame, role: str | None = "Cashier", prefix: str | None = "m") -> DataFrame:
+def browse_users(users: DataFrame, role: str | None = "Cashier", prefix: str | None = "m",
+                 sort_by: str | None = "username", descending: bool = False) -> DataFrame:
     """Staff of a role whose username starts with ``prefix``; credentials are never returned."""
     rows = _label_filter(users, "role", role)
     if prefix:
         rows = rows.where(starts_with_ci("username", prefix))
-    return rows.select("user_id", "username", "role", "status", "date_added")
+    shown = rows.select("user_id", "username", "role", "status", "date_added")
+    return _sorted(shown, sort_by, descending, "user_id")
 
 
-def search_categories(categories: DataFrame, text: str | None = "ee") -> DataFrame:
+def search_categories(categories: DataFrame, text: str | None = "ee", sort_by: str | None = "category_id",
+                      descending: bool = False) -> DataFrame:
     """Category rows whose name contains ``text`` (untrimmed), repeated names included."""
-    if not text:
-        return categories
-    return categories.where(contains_ci("category", text))
+    rows = categories.where(contains_ci("category", text)) if text else categories
+    return _sorted(rows, sort_by, descending, "category_id")
 
 
 def list_categories(categories: DataFrame) -> DataFrame:
@@ -50,8 +61,9 @@ def list_categories(categories: DataFrame) -> DataFrame:
 
 
 def sellable_products(products: DataFrame) -> DataFrame:
-    """What the till may sell: status 'Available' ignoring case and trailing spaces."""
-    return products.where(label_key("status") == "available").select(*SELLABLE_COLUMNS)
+    """What the till may sell, by name: status 'Available' ignoring case and trailing spaces."""
+    rows = products.where(label_key("status") == "available").select(*SELLABLE_COLUMNS)
+    return _sorted(rows, "name", False, "product_id")
 
 
 def search_sellable(products: DataFrame, text: str | None = " swe ") -> DataFrame:
