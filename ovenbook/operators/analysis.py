@@ -149,13 +149,15 @@ def stock_movement_ledger(products, order_details, pos_orders, stock_edits: Data
 def reorder_alerts(order_details, pos_orders, products, snapshot: str = "2024-12-01", horizon_days: int = 7,
                    history_days: int = 56) -> DataFrame:
     """Products whose stock, after the sales since the ``snapshot`` day, will not cover the
-    forecast demand of the ``horizon_days`` from it (the forecast of ``demand_forecast``).
+    forecast demand of the ``horizon_days`` after the last sale (the forecast of ``demand_forecast``).
 
     Columns: product_id, name, stock_quantity (after the sales), forecast_demand, shortfall.
     """
     from ovenbook.operators.orders import decrement_stock
 
-    forecast = demand_forecast(order_details, pos_orders, products, snapshot, horizon_days, history_days)
+    last_sale = pos_orders.agg(F.max("order_ts")).first()[0]
+    start = snapshot if last_sale is None else max(snapshot, str(last_sale.date() + dt.timedelta(days=1)))
+    forecast = demand_forecast(order_details, pos_orders, products, start, horizon_days, history_days)
     demand = forecast.groupBy("product_id").agg(F.sum("forecast_qty").alias("forecast_demand"))
     stock = decrement_stock(products, order_details, pos_orders, f"{snapshot} 00:00:00")
     joined = stock.join(demand, "product_id").join(products.select("product_id", "name"), "product_id")

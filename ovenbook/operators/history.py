@@ -353,3 +353,41 @@ FROM lines l JOIN products p ON p.product_id = l.product_id
 JOIN grp g ON lower(rtrim(p.category, ' ')) = g.k
 GROUP BY 1, 2
 """
+
+
+def category_price_changes(order_details: DataFrame, pos_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each change of a product's selling price, taking its sold lines by time, order and price.
+
+    Lines are compared inside each day, and a day's first line with the last price of the selling
+    day before it, so the best seller's whole history never meets in one task.
+    """
+    lines = sold_lines(order_details, pos_orders.select("order_id", "order_ts"), header_cols=("order_ts",))
+    lines = lines.select("product_id", "order_id", "order_ts", "price", F.to_date("order_ts").alias("day"))
+    order = ["order_ts", "order_id", "price"]
+    in_day = Window.partitionBy("product_id", "day").orderBy(*order)
+    closing = lines.groupBy("product_id", "day").agg(F.max_by("price", F.struct(*order)).alias("closing"))
+    opening = F.lag("closing").over(Window.partitionBy("product_id").orderBy("day"))
+    opened = closing.select("product_id", "day", opening.alias("opening"))
+    before = F.when(F.col("nth") == 1, F.col("opening")).otherwise(F.col("previous"))
+    compared = (
+        lines.withColumn("nth", F.row_number().over(in_day)).withColumn("previous", F.lag("price").over(in_day))
+        .join(opened, ["product_id", "day"]).withColumn("old_price", before)
+    )
+    changes = compared.where(F.col("price") != F.col("old_price"))
+    return changes.join(products.select("product_id", "name", "category"), "product_id").select(
+        "product_id", "order_id", F.col("price").alias("new_price"), "old_price",
+        (F.col("price") - F.col("old_price")).cast("decimal(13,2)").alias("price_change"),
+        F.col("order_ts").alias("changed_at"), "name", "category",
+    )
+
+
+CATEGORY_PRICE_CHANGES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT d.order_id, d.product_id, d.quantity, d.price, o.order_ts
+  FROM order_details d JOIN pos_orders o ON o.order_id = d.order_id),
+c AS (
+  SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY order_ts, order_id, price) AS old_price FROM lines)
+SELECT c.product_id, c.order_id, c.price AS new_price, c.old_price, CAST(c.price - c.old_price AS DECIMAL(13,2)) AS price_change,
+       c.order_ts AS changed_at, p.name, p.category
+FROM c JOIN products p ON p.product_id = c.product_id WHERE c.price <> c.old_price
+"""

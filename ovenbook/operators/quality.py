@@ -12,7 +12,7 @@ from ovenbook.operators.sales import LINE_COLUMNS, category_groups
 
 def order_total_reconciliation(pos_orders: DataFrame, order_details: DataFrame, tax_rate=TAX_RATE) -> DataFrame:
     """Orders whose stored taxed total differs from the till's total recomputed from their lines."""
-    lines = order_details.select(*LINE_COLUMNS).distinct()
+    lines = order_details.select(*LINE_COLUMNS).repartition("order_id").distinct()
     per_order = lines.groupBy("order_id").agg(
         F.sum(cents(F.col("quantity") * F.col("price"))).cast("decimal(18,2)").alias("lines_subtotal")
     )
@@ -31,7 +31,7 @@ def orders_without_lines(pos_orders: DataFrame, order_details: DataFrame) -> Dat
 
 def orphan_order_lines(order_details: DataFrame, pos_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct lines whose product is deleted, whose header is missing, or both, with copies."""
-    grouped = order_details.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    grouped = order_details.select(*LINE_COLUMNS).repartition("order_id").groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).cast("long").alias("copies"))
     with_flags = grouped.join(
         products.select("product_id", F.lit(True).alias("_has_product")), "product_id", "left"
     ).join(pos_orders.select("order_id", F.lit(True).alias("_has_order")), "order_id", "left")
@@ -169,7 +169,12 @@ def late_synced_orders(pos_orders: DataFrame, min_lag_hours: float = 1.0, block:
     offsets = per_block.select("_blk", F.max("_block_max").over(earlier_blocks).alias("_before_blocks"))
     joined = rows.join(offsets, "_blk")
     latest = F.greatest(F.col("_before_in_block"), F.col("_before_blocks"))
-    lag = (F.unix_micros(F.col("_latest").cast("timestamp")) - F.unix_micros(F.col("order_ts").cast("timestamp"))) / F.lit(3.6e9)
+
+    def micros(ts: str):  # of the wall clock, whatever the session's zone
+        seconds = F.unix_date(F.to_date(ts)).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+        return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(ts)) * 1_000_000).cast("long")
+
+    lag = (micros("_latest") - micros("order_ts")) / F.lit(3.6e9)
     return (
         joined.withColumn("_latest", latest)
         .where(F.col("_latest").isNotNull())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.operators import analysis, catalog, dashboard, history, maintenance, quality, sales
+from ovenbook.operators import analysis, catalog, dashboard, history, maintenance, quality, sales, shifts
 from ovenbook.sources import Tables
 
 AS_OF = "2024-12-31"
@@ -159,16 +159,19 @@ def duplicate_usernames(spark: SparkSession, source: str) -> DataFrame:
     return quality.duplicate_usernames(Tables(spark, source).users)
 
 
-def browse_products(spark: SparkSession, source: str, category: str = "Sweet", prefix: str = "go") -> DataFrame:
-    return catalog.browse_products(Tables(spark, source).products, category, prefix)
+def browse_products(spark: SparkSession, source: str, category: str = "Sweet", prefix: str = "go",
+                    sort_by: str = "name", descending: bool = False) -> DataFrame:
+    return catalog.browse_products(Tables(spark, source).products, category, prefix, sort_by, descending)
 
 
-def browse_users(spark: SparkSession, source: str, role: str = "Cashier", prefix: str = "m") -> DataFrame:
-    return catalog.browse_users(Tables(spark, source).users, role, prefix)
+def browse_users(spark: SparkSession, source: str, role: str = "Cashier", prefix: str = "m",
+                 sort_by: str = "username", descending: bool = False) -> DataFrame:
+    return catalog.browse_users(Tables(spark, source).users, role, prefix, sort_by, descending)
 
 
-def search_categories(spark: SparkSession, source: str, text: str = "ee") -> DataFrame:
-    return catalog.search_categories(Tables(spark, source).categories, text)
+def search_categories(spark: SparkSession, source: str, text: str = "ee", sort_by: str = "category_id",
+                      descending: bool = False) -> DataFrame:
+    return catalog.search_categories(Tables(spark, source).categories, text, sort_by, descending)
 
 
 def list_categories(spark: SparkSession, source: str) -> DataFrame:
@@ -257,3 +260,13 @@ def reorder_alerts(spark: SparkSession, source: str, snapshot: str = "2024-12-01
 
 def late_synced_orders(spark: SparkSession, source: str, min_lag_hours: float = 1.0) -> DataFrame:
     return quality.late_synced_orders(Tables(spark, source).pos_orders, min_lag_hours)
+
+
+def cashier_shift_summary(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return shifts.cashier_shift_summary(t.cart_events, t.pos_orders)
+
+
+def category_price_changes(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return history.category_price_changes(t.order_details, t.pos_orders, t.products)

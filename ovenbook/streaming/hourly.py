@@ -19,7 +19,10 @@ from ovenbook.streaming.store import Snapshots
 
 
 def hourly_totals(headers: DataFrame) -> DataFrame:
-    return headers.groupBy(F.date_trunc("hour", "order_ts").cast("timestamp_ntz").alias("hour_start")).agg(
+    # Built from its parts: truncating would pass through the session's zone, where an hour can be missing.
+    ts, zero = F.col("order_ts"), F.lit(0)
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), zero, zero)
+    return headers.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).cast("long").alias("order_count"), F.sum("total_amount").cast("decimal(28,2)").alias("taxed_total")
     )
 

@@ -8,12 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from ovenbook import schemas
 from ovenbook.__main__ import _typed
-from ovenbook.operators import history
+from ovenbook.operators import catalog, history, quality
+from ovenbook.operators.orders import receipts
 from ovenbook.plans import jobs
+from ovenbook.streaming import orders as order_streams
 from ovenbook.streaming import store
+from ovenbook.streaming.hourly import hourly_totals
 
 
 def test_share_of_zero_revenue_is_null(spark):
@@ -32,15 +36,15 @@ def test_empty_table_counts_zero(spark):
 
 
 def test_only_missing_data_reads_as_none(spark, tmp_path, monkeypatch):
-    assert store._read(spark, str(tmp_path / "missing")) is None
-    assert store._read(spark, str(tmp_path)) is None
+    assert store.read_if_written(spark, str(tmp_path / "missing")) is None
+    assert store.read_if_written(spark, str(tmp_path)) is None
 
     def refuse(*_):
         raise AnalysisException("access denied", errorClass="ACCESS_DENIED")
 
     monkeypatch.setattr(DataFrameReader, "parquet", refuse)
     with pytest.raises(AnalysisException):
-        store._read(spark, str(tmp_path))
+        store.read_if_written(spark, str(tmp_path))
 
 
 def test_optional_numbers_from_the_command_line():
@@ -48,3 +52,62 @@ def test_optional_numbers_from_the_command_line():
         return start_id
 
     assert _typed(job, "start_id", "500") == 500
+
+
+@pytest.fixture()
+def new_york(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield spark
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_shop_times_ignore_the_session_zone(new_york):
+    # 02:30 does not exist in New York on this day.
+    sale = new_york.createDataFrame(
+        [(1, dt.datetime(2024, 3, 10, 2, 30), 5, Decimal(1)), (2, dt.datetime(2024, 3, 10, 1, 0), 5, Decimal(1))],
+        "order_id long, order_ts timestamp_ntz, user_id long, total_amount decimal(18,2)",
+    )
+    hours = hourly_totals(sale).collect()
+    assert sorted(r.hour_start.hour for r in hours) == [1, 2]
+    late = quality.late_synced_orders(sale).collect()
+    assert [(r.order_id, r.lag_hours) for r in late] == [(2, 1.5)]
+    lines = F.array().cast("array<struct<name:string,quantity:decimal(15,3),price:decimal(12,2),line_total:decimal(18,2)>>")
+    whole = sale.select("*", lines.alias("lines"), F.col("total_amount").alias("subtotal"), F.col("total_amount").alias("tax"))
+    assert "Date: 2024-03-10 02:30:00" in receipts(whole).where("order_id = 1").first().receipt
+
+
+def test_a_line_without_header_does_not_widen_later_scans(spark, tmp_path, monkeypatch):
+    spans, measure = [], order_streams.id_span
+    monkeypatch.setattr(order_streams, "id_span", lambda lines: spans.append(measure(lines)) or spans[-1])
+    ingest = order_streams.OrderIngest(spark, str(tmp_path))
+    at, one = dt.datetime(2024, 5, 1), Decimal(1)
+
+    def batch(*rows):
+        columns = ", ".join(f"{n} {t}" for n, t in [("kind", "string"), *order_streams._TAGGED])
+        return spark.createDataFrame(list(rows), columns)
+
+    def line(order):
+        return ("line", order, None, None, None, None, 7, one, one)
+
+    def header(order):
+        return ("header", order, at, 1, one, "Cash", None, None, None)
+
+    assert ingest.apply(batch(line(1), line(2)), 0).count() == 0
+    assert ingest.apply(batch(line(1_000_000), header(1_000_000)), 1).count() == 1
+    assert spans[1] == (1_000_000, 1_000_000)
+    assert [r.order_id for r in ingest.apply(batch(header(2), line(2)), 2).collect()] == [2]
+    assert ingest.apply(batch(line(2)), 3).count() == 0
+    assert [r.order_id for r in ingest.quarantine().collect()] == [1]
+
+
+def test_lists_sort_either_way(spark):
+    columns = "product_id long, name string, category string, price_per_unit int, unit_type string, stock_quantity int, status string"
+    rows = [(3, "bun", "x", 1, "unit", 1, "Available"), (2, "Bun", "x", 1, "unit", 1, "available "), (1, "Cake", "x", 2, "unit", 1, "Available")]
+    products = spark.createDataFrame(rows, columns)
+
+    def ids(found):
+        return [r.product_id for r in found.collect()]
+
+    assert ids(catalog.browse_products(products, None, None)) == [2, 3, 1]
+    assert ids(catalog.browse_products(products, None, None, "price_per_unit", descending=True)) == [1, 2, 3]
+    assert ids(catalog.sellable_products(products)) == [2, 3, 1]

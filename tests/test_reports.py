@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ovenbook.operators import catalog, dashboard, history, quality, sales
+from ovenbook.operators import catalog, dashboard, history, quality, sales, shifts
 from ovenbook.plans import reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
@@ -52,6 +52,8 @@ CASES = [
     (reports.duplicate_product_names, quality.DUPLICATE_PRODUCT_NAMES_SQL),
     (reports.duplicate_usernames, quality.DUPLICATE_USERNAMES_SQL),
     (reports.late_synced_orders, quality.LATE_SYNCED_ORDERS_SQL),
+    (reports.cashier_shift_summary, shifts.CASHIER_SHIFT_SUMMARY_SQL),
+    (reports.category_price_changes, history.CATEGORY_PRICE_CHANGES_SQL),
 ]
 
 
