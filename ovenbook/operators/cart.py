@@ -98,19 +98,10 @@ def _is_boundary(action: Column) -> Column:
     return action.isin("clear", "checkout")
 
 
-def numbered_clicks(checked: DataFrame, epoch_base: DataFrame | None = None) -> DataFrame:
-    """Valid clicks with ``epoch``: the number of clears and checkouts before them in their cart.
-
-    ``epoch_base`` (cart_id, base) shifts a cart's epochs, for replaying a log that continues
-    an earlier one.
-    """
+def numbered_clicks(checked: DataFrame) -> DataFrame:
+    """Valid clicks with ``epoch``: the number of clears and checkouts before them in their cart."""
     valid = checked.where(F.col("reason").isNull())
-    counted = running_count(valid, ["cart_id"], "seq", _is_boundary(F.col("action_norm")), "epoch")
-    if epoch_base is not None:
-        counted = counted.join(epoch_base, "cart_id", "left").withColumn(
-            "epoch", F.col("epoch") + F.coalesce(F.col("base"), F.lit(0))
-        ).drop("base")
-    return counted
+    return running_count(valid, ["cart_id"], "seq", _is_boundary(F.col("action_norm")), "epoch")
 
 
 def epoch_ends(counted: DataFrame) -> DataFrame:
@@ -120,13 +111,13 @@ def epoch_ends(counted: DataFrame) -> DataFrame:
     )
 
 
-def surviving_adds(checked: DataFrame, epoch_base: DataFrame | None = None, keep_cleared: bool = False) -> DataFrame:
+def surviving_adds(checked: DataFrame, keep_cleared: bool = False) -> DataFrame:
     """Adds that survive their epoch, with ``epoch`` and ``checkout_seq`` (null while open).
 
     With ``keep_cleared`` the adds of epochs ended by a clear are kept too, and ``ended_by``
     tells how each epoch ended (null while open).
     """
-    counted = numbered_clicks(checked, epoch_base)
+    counted = numbered_clicks(checked)
     ends = epoch_ends(counted)
     removes = (
         counted.where((F.col("action_norm") == "remove") & F.col("product_id").isNotNull())

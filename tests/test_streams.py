@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ovenbook import schemas
 from ovenbook.operators import maintenance as m
 from ovenbook.operators import sales
 from ovenbook.operators import orders as order_ops
@@ -124,14 +127,15 @@ def test_live_dashboard_rebuilds_when_categories_change(spark, work):
     same(by_category, expected)
 
 
-def test_checkout_stream_equals_batch_with_restart(spark, work):
+# In order; adds before the checkouts, clears and removes that belong among them; by product, ends last.
+@pytest.mark.parametrize("arrival", [["seq", "cart_id"], ["action", "seq"], ["product_id", "seq"]])
+def test_checkout_stream_equals_batch_in_any_order_of_arrival(spark, work, arrival):
     source = data_dir("sf0.001")
     clicks, root = f"{work}/clicks", f"{work}/till"
     products = read_table(spark, source, "products")
-    # Clicks in seq order, so every cart's clicks arrive in order while carts span files.
-    split(f"{source}/cart_events.parquet", clicks, PIECES, ["seq", "cart_id"], first=2)
+    split(f"{source}/cart_events.parquet", clicks, PIECES, arrival, first=2)
     run_to_end(start_checkout_stream(spark, clicks, products, root, max_files_per_trigger=1))
-    split(f"{source}/cart_events.parquet", clicks, PIECES, ["seq", "cart_id"])
+    split(f"{source}/cart_events.parquet", clicks, PIECES, arrival)
     run_to_end(start_checkout_stream(spark, clicks, products, root, max_files_per_trigger=1))
     streamed = CheckoutState(spark, root).final_sales(start_id=1)
     batch = order_ops.checkout(read_table(spark, source, "cart_events"), products, start_id=1)
@@ -139,17 +143,33 @@ def test_checkout_stream_equals_batch_with_restart(spark, work):
     same(streamed, batch)
 
 
-def test_checkout_stream_rejects_out_of_order_clicks(spark, work):
+def test_checkout_stream_corrects_a_sale_for_a_late_click_and_ignores_copies(spark, work):
     source = data_dir("sf0.001")
-    clicks = f"{work}/clicks"
-    split(f"{source}/cart_events.parquet", clicks, PIECES, ["seq", "cart_id"])
-    # A click of an earlier seq arriving in a later file.
-    late = pq.read_table(f"{source}/cart_events.parquet").slice(0, 1)
-    pq.write_table(late, os.path.join(clicks, "part-999.parquet"))
-    root = f"{work}/till"
-    run_to_end(start_checkout_stream(spark, clicks, read_table(spark, source, "products"), root, max_files_per_trigger=1))
-    rejected = CheckoutState(spark, root).rejected()
-    assert rejected.where("reason = 'out_of_order'").count() >= 1
+    products = read_table(spark, source, "products")
+    good = products.where("status = 'Available' and category <> 'Sweet' and price_per_unit > 0").limit(2).collect()
+    first, second = (p["product_id"] for p in good)
+    state = CheckoutState(spark, f"{work}/till")
+
+    def arrive(batch_id, *clicks):
+        rows = [(1, seq, datetime(2024, 5, 1, 9, seq), 1, action, product, quantity) for seq, action, product, quantity in clicks]
+        state.apply(spark.createDataFrame(rows, schemas.CART_EVENTS), batch_id, products, "0.15")
+
+    def sold():
+        return {s["checkout_seq"]: {line["product_id"]: int(line["quantity"]) for line in s["lines"]} for s in state.final_sales().collect()}
+
+    def reported():
+        rows = state.rejected()
+        return sorted((r["seq"], r["reason"]) for r in rows.collect()) if rows else []
+
+    one, two = Decimal(1), Decimal(2)
+    arrive(0, (1, "add", first, one), (5, "checkout", None, None), (6, "add", second, one), (9, "checkout", None, None))
+    assert sold() == {5: {first: 1}, 9: {second: 1}}
+    arrive(1, (1, "add", first, one), (5, "checkout", None, None))  # copies
+    assert sold() == {5: {first: 1}, 9: {second: 1}} and reported() == []
+    arrive(2, (3, "add", second, two))
+    assert sold() == {5: {first: 1, second: 2}, 9: {second: 1}} and reported() == [(3, "out_of_order")]
+    arrive(3, (7, "clear", None, None), (3, "add", second, two))  # empties the second sale
+    assert sold() == {5: {first: 1, second: 2}} and reported() == [(3, "out_of_order"), (7, "out_of_order")]
 
 
 def test_product_changes_stream_equals_batch(spark, work):
