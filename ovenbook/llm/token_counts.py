@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbook.llm.tokens import PieceEncoder, small_batches
+from ovenbook.llm.tokens import shared_encoder, small_batches
 
 # The split pattern of the byte-level vocabularies; no token crosses its pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +31,7 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pattern = PieceEncoder(tokenizer, separator="\n", places=True), regex.compile(PIECES)
+        encoder, pattern = shared_encoder(tokenizer, separator="\n", places=True), regex.compile(PIECES)
         for batch in small_batches(batches):
             texts = batch["text"].to_pylist()
             pieces = pa.array([p for t in texts for p in pattern.findall(t)], pa.string())

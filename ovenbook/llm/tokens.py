@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 BATCH_ROWS = 1000
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000  # about 170 MB
 TOGETHER = 2000
 
 
@@ -21,6 +22,13 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, BATCH_ROWS)
 
 
+@cache
+def shared_encoder(path: str, separator: str = " ", places: bool = False) -> PieceEncoder:
+    """This process's encoder for a tokenizer. Spark gives a Python process one task after another, so
+    a task finds the pieces of earlier tasks already encoded."""
+    return PieceEncoder(path, separator, places)
+
+
 class PieceEncoder:
     """Encodes pieces of text that no token crosses, each distinct piece once.
 
