@@ -91,7 +91,7 @@ def digest_examples(turns: DataFrame) -> DataFrame:
 
 
 def find_line_copies(spark: SparkSession, source: str) -> DataFrame:
-    """Every line that repeats an earlier one, exactly or but for one word."""
+    """Every line that repeats an earlier one, exactly or but for up to three words."""
     return repeated_lines.find_repeated_lines(_table(spark, source, "documents"))
 
 

@@ -1,6 +1,8 @@
-"""Drop lines that repeat an earlier line exactly or with one word added, removed or replaced.
+"""Drop lines that repeat an earlier line exactly or with a few words added, removed or replaced.
 
-Each line has a neighbourhood: its words with any one of them deleted, as hashed keys. Two lines
+One word may differ for every five words of the longer line, up to a bound.
+
+For one word, each line has a neighbourhood: its words with any one of them deleted, as hashed keys. Two lines
 differ by a replaced word if they are equal after deleting the word at the same place, and by an
 added word if one is equal to the other after a deletion. Equal keys are joined, the pair's words are
 compared, and the later line goes. Groups of similar lines are compared with their earliest member
@@ -8,6 +10,11 @@ alone, so their links grow with the number of lines and not with its square.
 
 Lines one word apart agree in their first or their last half. Most lines share no half with any other
 and are left out before the neighbourhoods are made, which loses nothing.
+
+For more words, lines are cut into one piece more than words may differ, so that two similar lines
+share a whole piece, moved by no more words than were changed between it and the line's nearer end.
+Lines that share one are compared as a whole: first with the earliest line that has the piece, and
+then with the others before the earliest similar line found so far.
 """
 
 from __future__ import annotations
@@ -18,6 +25,7 @@ from pyspark.sql import functions as F
 from ovenbook.llm.storage import stored
 
 MIN_WORDS = 5
+MAX_EDITS = 3
 LINE = ["line", "words"]
 NEIGHBOUR = [*LINE, "first"]
 
@@ -32,32 +40,38 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> DataFrame:
     """A row per dropped line: its document's id and ``at`` (from 0), and ``keep_id`` and ``keep_at``,
     the earliest line that it repeats.
 
     Lines are in the order of id, nulls last, and of their place. Runs of white space count as one
-    space. Lines of fewer than ``min_words`` words (one word would be over a fifth of them) repeat
-    only equal ones; lines without words always stay. Rows that repeat an id are one document: a
+    space. Of two lines, one word may differ for every ``min_words`` words of the longer one, and
+    ``max_edits`` (1 or more) at most; shorter lines repeat only equal ones. Lines without words always stay. Rows that repeat an id are one document: a
     line at the same place in them is the same line.
     """
     lines = _lines(docs, id_column, text_column)
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "at")
     halves = F.when(F.col("words") >= min_words - 1, _halves(F.split("plain", " "), F.col("words"))).alias("halves")
-    distinct = stored(lines.select(*LINE, place.alias("place"), halves).groupBy(*LINE).agg(F.min("place").alias("first"), F.first("halves").alias("halves")), "lines")
+    pieces = _pieces(F.split("plain", " "), F.col("words"), min_words, max_edits).alias("pieces")
+    distinct = lines.select(*LINE, place.alias("place"), halves, pieces).groupBy(*LINE).agg(
+        F.min("place").alias("first"), F.first("halves").alias("halves"), F.first("pieces").alias("pieces")
+    )
+    distinct = stored(distinct, "lines")
     near = _near_lines(lines, distinct, min_words)
-    repeated = distinct.drop("halves").join(near, LINE, "left").select(*LINE, F.coalesce("near", "first").alias("keep"))
+    if max_edits > 1:
+        near = _farther_lines(lines, distinct, stored(near, "near-lines"), min_words, max_edits)
+    repeated = distinct.select(*NEIGHBOUR).join(near, LINE, "left").select(*LINE, F.coalesce("near", "first").alias("keep"))
     return lines.select(*LINE, "id", "at").join(repeated, LINE).filter(
         ~(F.col("id").eqNullSafe(F.col("keep.id")) & (F.col("at") == F.col("keep.at")))
     ).select(F.col("id").alias(id_column), "at", F.col("keep.id").alias("keep_id"), F.col("keep.at").alias("keep_at"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` without the lines that ``find_repeated_lines`` names; all other columns unchanged.
 
     Every row stays, with an empty text if all its lines go. Null texts stay null.
     """
-    found = find_repeated_lines(docs, id_column, text_column, min_words)
+    found = find_repeated_lines(docs, id_column, text_column, min_words, max_edits)
     gone = found.groupBy(F.col(id_column).alias("id")).agg(F.collect_set("at").alias("gone"))
     nested = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), docs[id_column].alias("own"))
     kept = F.filter(F.split(F.col("doc")[text_column], "\n"), lambda _, at: ~F.array_contains("gone", at))
@@ -127,3 +141,68 @@ def _one_edit(a: Column, b: Column) -> Column:
     longest = F.greatest(F.size(a), F.size(b))
     skip_a, skip_b = (F.size(a) >= F.size(b)).cast("int"), (F.size(b) >= F.size(a)).cast("int")
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (F.slice(a, at + skip_a, longest) == F.slice(b, at + skip_b, longest))
+
+
+def _pieces(words: Column, n: Column, min_words: int, max_edits: int) -> Column:
+    """Keys of pieces, of which two lines share one if they differ by 2 to ``max_edits`` words.
+
+    For ``edits`` words there are ``edits + 1`` pieces, counted from the line's nearer end. If every
+    piece before the i-th is changed, but by i words in all, the i-th is whole and has moved by i words at
+    most. It is i words longer than its keys, which start at each of its first i + 1 words. Lengths
+    follow the shorter line of a pair, so a line has keys for itself and for shorter partners.
+    """
+    keys = []
+    for edits in range(2, max_edits + 1):
+        sides = [("first", (edits + 1) // 2), ("last", edits // 2 + 1)]
+        spare = sum(i for _, count in sides for i in range(count))
+        fits = n >= edits * (min_words - 1)
+        if edits < max_edits:
+            fits &= n < (edits + 1) * min_words
+        longest, shortest = (F.greatest(F.floor((m - spare) / (edits + 1)).cast("int"), F.lit(0)) for m in (n, n - edits))
+        for size, used in ((longest, fits), (shortest, fits & (shortest < longest))):
+            for side, count in sides:
+                for i in range(count):
+                    for moved in range(i + 1):
+                        before = size * i + (i * (i - 1) // 2 + moved)
+                        start = before + 1 if side == "first" else F.greatest(n - before - size + 1, F.lit(1))
+                        keys.append(F.when(used, F.xxhash64(F.lit(f"{side} {i} {edits}"), size, F.slice(words, start, size))))
+    return F.array_distinct(F.array_compact(F.array(*keys))) if keys else F.array().cast("array<long>")
+
+
+def _farther_lines(lines: DataFrame, distinct: DataFrame, near: DataFrame, min_words: int, max_edits: int) -> DataFrame:
+    """``near`` with the lines that are up to ``max_edits`` words from an earlier one."""
+    piece = Window.partitionBy("piece")
+    members = distinct.select(*NEIGHBOUR, F.explode("pieces").alias("piece"))
+    members = members.withColumns({"lines": F.count("*").over(piece), "other": F.min(F.struct("first", *LINE)).over(piece)})
+    members = stored(members.filter("lines > 1").drop("lines"), "shared-pieces")
+    coded = [_as_characters(F.split("plain", " "), part).alias(f"text{part}") for part in range(2)]
+    texts = lines.join(members.select(*LINE).distinct(), LINE, "left_semi").groupBy(*LINE).agg(F.first("plain").alias("plain"))
+    texts = stored(texts.select(*LINE, *coded), "coded-lines")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        allowed = F.least(F.lit(max_edits), F.floor(F.greatest("words", "b_words") / min_words).cast("int"))
+        pairs = pairs.filter(F.abs(F.col("words") - F.col("b_words")) <= allowed).distinct()
+        compared = pairs.join(texts, LINE).join(texts.toDF("b_line", "b_words", "b_text0", "b_text1"), ["b_line", "b_words"])
+        for part in range(2):
+            distance = F.levenshtein(f"text{part}", f"b_text{part}", max_edits)
+            compared = compared.filter((distance >= 0) & (distance <= allowed))
+        return compared.select(*LINE, "near")
+
+    def earliest(found: DataFrame) -> DataFrame:
+        return found.groupBy(*LINE).agg(F.min("near").alias("near"))
+
+    pair = [*LINE, "near", "b_line", "b_words"]
+    firsts = similar(members.filter("other.first < first").select(*LINE, "other.*").toDF(*pair))
+    so_far = stored(earliest(near.union(firsts)), "nearest-lines")
+    # Whoever is near the first line of a piece needs no other line of it.
+    left = members.join(so_far, LINE, "left").select(*LINE, "piece", F.coalesce("near", "first").alias("until"), F.col("other.first").alias("tried"))
+    left = left.filter("tried < until")
+    others = members.select("piece", F.col("first").alias("near"), F.col("line").alias("b_line"), F.col("words").alias("b_words"))
+    rest = left.join(others, "piece").filter("near < until and near > tried").select(*pair)
+    return earliest(so_far.union(similar(rest)))
+
+
+def _as_characters(words: Column, part: int) -> Column:
+    """A character for each word, from 20 bits of its hash, so that texts can be compared by words."""
+    code = F.transform(words, lambda w: F.lpad(F.hex(F.shiftright(F.xxhash64(w), 20 * part).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
