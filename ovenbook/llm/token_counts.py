@@ -6,7 +6,7 @@ that crosses a boundary counts for the section where it starts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ovenbook.llm.tokens import shared_encoder, small_batches
 
@@ -21,6 +22,22 @@ from ovenbook.llm.tokens import shared_encoder, small_batches
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def _splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    """Cuts a text into pieces. The vocabulary's added tokens, such as an end of text, are found before
+    all else, so each is a piece and the text between them is split as if it stood alone."""
+    pieces = regex.compile(PIECES)
+    added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    if not added:
+        return pieces.findall
+    whole = regex.compile("(" + "|".join(map(regex.escape, added)) + ")")
+
+    def split(text: str) -> list[str]:
+        parts = whole.split(text)
+        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else pieces.findall(part))]
+
+    return split
+
+
 def count_section_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """A row per line of every text: the document's id, ``section`` (from 0), ``start`` and ``chars``
     (its span of characters, with the line end) and ``tokens``.
@@ -31,10 +48,11 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pattern = shared_encoder(tokenizer, separator="\n", places=True), regex.compile(PIECES)
+        encoder = shared_encoder(tokenizer, separator="\n", places=True)
+        split = _splitter(encoder.tokenizer)
         for batch in small_batches(batches):
             texts = batch["text"].to_pylist()
-            pieces = pa.array([p for t in texts for p in pattern.findall(t)], pa.string())
+            pieces = pa.array([p for t in texts for p in split(t)], pa.string())
             found = encoder.encode(pieces)
             places = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
             counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
