@@ -5,12 +5,18 @@ Each takes a session and the folder and returns one row per document, piece or s
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.llm import chat, decontamination, exact_copies, ngram_trie, packing, quality, repeated_lines, sharding, simhash, token_counts
+from ovenbook.llm import (
+    chat, conversation_repair, decontamination, exact_copies, ngram_trie, packing, quality, repeated_lines, sharding, simhash, spelling,
+    token_counts, whole_packing,
+)
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -102,3 +108,54 @@ def score_texts(spark: SparkSession, source: str) -> DataFrame:
     return ngram_trie.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def pack_few_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's tokens in as few sequences of 2048 as possible, cutting only longer documents."""
+    packed = whole_packing.pack_whole_documents(_table(spark, source, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packed.select("doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def digest_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair conversations and return, for each distinct ``conv_id`` of ``conversations``, what was wrong with it, the
+    cheapest edits and a digest of the result. A conversation without turns has nothing wrong."""
+    placed, repairs = conversation_repair.plan_repairs(turns)
+    repaired = conversation_repair.apply_repairs(placed, repairs)
+    lines = repaired.select("conv_id", "step", F.concat("role", F.lit(":"), "text").alias("line"))
+    # Turns stream through the digest in order, so not even a very long conversation is held whole.
+    ordered = lines.repartition("conv_id").sortWithinPartitions("conv_id", "step").drop("step")
+    digests = ordered.mapInArrow(_digest_lines, f"repaired {lines.schema['conv_id'].dataType.simpleString()}, repaired_sha256 string")
+    known = conversations.select(F.col("conv_id").alias("id")).distinct()
+    found = known.join(repairs, F.col("id").eqNullSafe(F.col("conv_id")), "left").join(digests, F.col("id").eqNullSafe(F.col("repaired")), "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select(
+        F.col("id").alias("conv_id"), *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def _digest_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each conversation's lines, joined by line ends; the lines come in order."""
+    current, digest, kind = None, None, pa.null()
+    for batch in batches:
+        kind, done = batch["conv_id"].type, []
+        for key, line in zip(batch["conv_id"].to_pylist(), batch["line"].to_pylist(), strict=True):
+            if digest is None or key != current:
+                if digest:
+                    done.append((current, digest.hexdigest()))
+                current, digest = key, hashlib.sha256(line.encode())
+            else:
+                digest.update(b"\n" + line.encode())
+        yield _digests(done, kind)
+    if digest:
+        yield _digests([(current, digest.hexdigest())], kind)
+
+
+def _digests(done: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    keys, digests = zip(*done, strict=True) if done else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(digests, pa.string())], ["repaired", "repaired_sha256"])
+
+
+def group_spellings(docs: DataFrame) -> DataFrame:
+    """Every common word of ``docs`` with the more common word that it is a variant of."""
+    return spelling.variant_groups(spelling.count_words(docs))
