@@ -11,7 +11,9 @@ never over the path they were read from.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from ovenbook import schemas
 from ovenbook.operators import dashboard, maintenance as m, orders, sales
 from ovenbook.operators.sales import orders_in_period, product_totals, sold_lines, with_current_name
-from ovenbook.session import materialize, new_work_dir
+from ovenbook.session import checkpoint_root, materialize, new_work_dir
 from ovenbook.sources import Tables, write_table
 from ovenbook.sources.sinks import snapshot_path
 from ovenbook.sources.tables import table_path
@@ -64,67 +66,89 @@ def dashboard_refresh(spark: SparkSession, source: str, period: str = "year", as
 
 # Checkout ------------------------------------------------------------------------------------
 
-def click_log_id(events: DataFrame) -> str:
-    """Names a click log by its rows, in whatever order they are stored."""
-    row = events.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*events.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}-{int(row['h'] or 0) % (1 << 64):016x}"
-
-
-def published_checkouts(spark: SparkSession, target: str) -> dict[str, str]:
-    """The folder of each published run under ``target``, by the id of its click log."""
+def published_checkouts(spark: SparkSession, target: str) -> list[dict]:
+    """The published runs under ``target``, in order: folder, tax rate and first order id asked for."""
     rows = read_if_written(spark, f"{target.rstrip('/')}/published")
     if rows is None:
-        return {}
-    first = rows.groupBy("clicks").agg(F.min_by("run", F.struct("published_at", "run")).alias("run"))
-    return {r["clicks"]: f"{target.rstrip('/')}/runs/{r['run']}" for r in first.collect()}  # one row per click log
+        return []
+    found = [r.asDict() for r in rows.orderBy("published_at", "run").collect()]  # one row per run
+    return [{**r, "folder": f"{target.rstrip('/')}/runs/{r['run']}"} for r in found]
 
 
 def read_checkouts(spark: SparkSession, target: str, table: str) -> DataFrame | None:
     """``sales``, ``pos_orders``, ``order_details`` or ``quarantine`` of all published runs; None
     before the first. What an unfinished run has written is never read."""
-    runs = published_checkouts(spark, target).values()
+    runs = [r["folder"] for r in published_checkouts(spark, target)]
     return spark.read.parquet(*(f"{run}/{table}" for run in runs)) if runs else None
 
 
+def unsold_clicks(events: DataFrame, sales: DataFrame | None) -> DataFrame:
+    """Clicks after the last sold checkout of their cart, which is where its next sale begins."""
+    if sales is None:
+        return events
+    sold = sales.groupBy("cart_id").agg(F.max("checkout_seq").alias("_sold"))
+    return events.join(sold, "cart_id", "left").where(F.col("_sold").isNull() | (F.col("seq") > F.col("_sold"))).drop("_sold")
+
+
 def checkout_batch(spark: SparkSession, source: str, start_id: int | None = None, tax_rate: str = "0.15",
                    target: str | None = None) -> DataFrame:
-    """The till job over a click log.
+    """The till job over a click log; returns all sales of the log, one nested row per order.
 
     Writes rejected clicks with their reason (``quarantine``); one nested row per order
     (``sales``), the record from which everything else is derived; order headers and lines in the
     shop's layout (``pos_orders``, ``order_details``); and a new products snapshot with stock
-    reduced (``products``).
+    reduced by all sales of the log (``products``).
 
     Each attempt writes to a folder of its own under ``target``, and one row in ``published``,
-    written last, makes all of it visible to ``read_checkouts`` at once. A click log is sold once:
-    a rerun over the same clicks returns the stored sales, also when its orders have since joined
-    the order history. That needs the same ``target``; without one, each call has a new folder.
+    written last, makes all of it visible to ``read_checkouts`` at once. A checkout is sold once: a
+    rerun reads only the clicks after each cart's last sale, so a log that has grown adds its new
+    sales and one that has not adds nothing. A click that arrives after its checkout was sold comes
+    too late. Without ``target`` the results of one ``source`` always have the same folder under
+    ``spark.checkpoint.dir``. Another ``tax_rate`` or ``start_id`` than the stored sales have needs
+    another ``target``; a ValueError says so.
     """
     t = Tables(spark, source)
-    root = _target(spark, target, "checkout")
-    clicks = click_log_id(t.cart_events)
-    done = published_checkouts(spark, root).get(clicks)
-    if done is not None:
-        return spark.read.schema(schemas.SALES).parquet(f"{done}/sales")
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    root = (target or f"{checkpoint_root(spark)}/checkout/{name}").rstrip("/")
+    asked = {"tax_rate": str(Decimal(tax_rate).normalize()), "start_id": start_id}
+    earlier = published_checkouts(spark, root)
+    for run in earlier:
+        if {k: run[k] for k in asked} != asked:
+            raise ValueError(f"{root} holds sales made with tax rate {run['tax_rate']} and first order id {run['start_id']}; choose another target")
+    sold = read_checkouts(spark, root, "sales")
+    clicks = unsold_clicks(t.cart_events, sold)
 
-    run = uuid.uuid4().hex
-    out = f"{root}/runs/{run}"
     first_id = orders.next_order_id(t.pos_orders) if start_id is None else start_id
-    checked, lines, numbered = orders.checkout_parts(t.cart_events, t.products, first_id, tax_rate)
+    if sold is not None:
+        first_id = max(first_id, orders.next_order_id(sold))
+    checked, lines, numbered = orders.checkout_parts(clicks, t.products, first_id, tax_rate)
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "cart_id", "seq", "ts", "user_id", "action", "product_id", "quantity", "reason"
     )
+    if sold is not None:  # clicks of carts still open were read before
+        rejected = rejected.join(read_checkouts(spark, root, "quarantine"), ["cart_id", "seq"], "left_anti")
+        if numbered.isEmpty() and rejected.isEmpty():
+            return _stored_sales(spark, earlier)
+
+    run = uuid.uuid4().hex
+    out = f"{root}/runs/{run}"
     write_table(rejected, f"{out}/quarantine")
     _write_ordered(orders.nest_sales(lines, numbered), f"{out}/sales", ["order_id"])
     stored = spark.read.schema(schemas.SALES).parquet(f"{out}/sales")
     _write_ordered(orders.sales_headers(stored), f"{out}/pos_orders", ["order_id"])
     _write_ordered(orders.sales_details(stored), f"{out}/order_details", ["order_id", "product_id"])
-    write_table(orders.decrement_stock_by_sales(t.products, stored), f"{out}/products")
+    every = _stored_sales(spark, [*earlier, {"folder": out}])
+    write_table(orders.decrement_stock_by_sales(t.products, every), f"{out}/products")
     published = spark.range(1).select(
-        F.lit(clicks).alias("clicks"), F.lit(run).alias("run"), F.current_timestamp().alias("published_at")
+        F.lit(run).alias("run"), F.lit(asked["tax_rate"]).alias("tax_rate"), F.lit(start_id).cast("long").alias("start_id"),
+        F.current_timestamp().alias("published_at"),
     )
     published.write.mode("append").parquet(f"{root}/published")
-    return stored
+    return every
+
+
+def _stored_sales(spark: SparkSession, runs: list[dict]) -> DataFrame:
+    return spark.read.schema(schemas.SALES).parquet(*(f"{run['folder']}/sales" for run in runs))
 
 
 # Order history -------------------------------------------------------------------------------

@@ -48,11 +48,19 @@ def _tag(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
-def order_stream(spark: SparkSession, headers_path: str, lines_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Headers and lines as one stream of rows tagged ``header`` or ``line``."""
+def order_stream(spark: SparkSession, headers_path: str, lines_path: str, max_files_per_trigger: int | None = None,
+                 ticks: bool = False) -> DataFrame:
+    """Headers and lines as one stream of rows tagged ``header`` or ``line``.
+
+    With ``ticks`` the stream also has one row tagged ``tick`` at every trigger, so a micro-batch
+    runs even when no order has arrived."""
     headers = read_stream(spark, headers_path, "pos_orders", max_files_per_trigger)
     lines = read_stream(spark, lines_path, "order_details", max_files_per_trigger)
-    return _tag(headers, "header").unionByName(_tag(lines, "line"))
+    orders = _tag(headers, "header").unionByName(_tag(lines, "line"))
+    if not ticks:
+        return orders
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return orders.unionByName(_tag(clock.select("value"), "tick"))
 
 
 def id_span(lines: DataFrame) -> tuple[int, int] | None:
@@ -86,6 +94,8 @@ class OrderIngest:
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store one micro-batch; returns the lines it newly stored."""
         spark = self.spark
+        if batch.where(F.col("kind") != "tick").isEmpty():
+            return spark.createDataFrame([], self._line_schema())
         new_headers = batch.where(F.col("kind") == "header").select(
             "order_id", "order_ts", "user_id", "total_amount", "payment_method",
             (F.year("order_ts") * 100 + F.month("order_ts")).cast("int").alias("order_month"),
@@ -124,9 +134,10 @@ class OrderIngest:
 
 def start_order_ingest(spark: SparkSession, headers_path: str, lines_path: str, root: str,
                        consumer: Callable[[DataFrame, int], None] | None = None,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                       ticks: bool = False) -> StreamingQuery:
     """Start the continuous order-history ingest into ``root``; ``consumer`` receives the lines
-    each micro-batch stored."""
+    each micro-batch stored. With ``ticks`` it is called at every trigger, without new lines too."""
     ingest = OrderIngest(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +145,7 @@ def start_order_ingest(spark: SparkSession, headers_path: str, lines_path: str,
         if consumer is not None:
             consumer(stored, batch_id)
 
-    stream = order_stream(spark, headers_path, lines_path, max_files_per_trigger)
+    stream = order_stream(spark, headers_path, lines_path, max_files_per_trigger, ticks)
     return (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
@@ -302,7 +313,8 @@ def start_live_dashboard(spark: SparkSession, headers_path: str, lines_path: str
                          period: str = "year", as_of=None, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the dashboard's cards, sales by product and orders by category current as orders
-    arrive, refreshing every 30 seconds by default. ``as_of`` None follows the clock. Products
+    arrive, refreshing every 30 seconds by default, whether or not orders came. ``as_of`` None
+    follows the clock. Products
     and categories are re-read at each refresh, so history shows under current names; late
     orders count in their own period."""
     live = LiveDashboard(spark, root, dims_source, period, as_of)
@@ -311,7 +323,7 @@ def start_live_dashboard(spark: SparkSession, headers_path: str, lines_path: str
         live.update(batch_id)
 
     return start_order_ingest(spark, headers_path, lines_path, f"{root.rstrip('/')}/history", refresh,
-                              trigger or LIVE_TRIGGER, max_files_per_trigger)
+                              trigger or LIVE_TRIGGER, max_files_per_trigger, ticks=True)
 
 
 def dashboard_cards_of(spark: SparkSession, root: str) -> DataFrame:

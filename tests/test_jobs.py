@@ -25,7 +25,7 @@ def test_checkout_batch_outputs_agree_and_rerun_is_idempotent(spark, target):
     first = jobs.checkout_batch(spark, source, target=target).count()
     again = jobs.checkout_batch(spark, source, target=target)
     assert again.count() == first
-    (run,) = jobs.published_checkouts(spark, target).values()
+    (run,) = (r["folder"] for r in jobs.published_checkouts(spark, target))
     sales = spark.read.schema(schemas.SALES).parquet(f"{run}/sales")
     headers = spark.read.parquet(f"{run}/pos_orders")
     details = spark.read.parquet(f"{run}/order_details")
@@ -68,6 +68,39 @@ def test_clicks_are_sold_once_after_their_orders_joined_the_history(spark, targe
     assert again == first == sorted(r["order_id"] for r in jobs.read_checkouts(spark, target, "pos_orders").collect())
 
 
+def test_a_grown_click_log_sells_only_its_new_checkouts(spark, target):
+    source = tempfile.mkdtemp(prefix="job-src-")
+    for name in ("products", "pos_orders"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{source}/{name}.parquet")
+    clicks = read_table(spark, data_dir("sf0.001"), "cart_events")
+    middle = clicks.groupBy("cart_id").agg(F.expr("percentile_approx(seq, 0.5)").alias("half"))
+    halves = clicks.join(middle, "cart_id").withColumn("early", F.col("seq") <= F.col("half")).persist()
+    halves.where("early").select(clicks.columns).write.parquet(f"{source}/cart_events.parquet")
+    first = {(r.cart_id, r.checkout_seq): r for r in jobs.checkout_batch(spark, source, target=target).collect()}
+    halves.where("not early").select(clicks.columns).write.mode("append").parquet(f"{source}/cart_events.parquet")
+    grown = {(r.cart_id, r.checkout_seq): r for r in jobs.checkout_batch(spark, source, target=target).collect()}
+    assert 0 < len(first) < len(grown) and {k: grown[k] for k in first} == first
+    assert len(jobs.published_checkouts(spark, target)) == 2
+    at_once = jobs.checkout_batch(spark, source, target=f"{target}/at-once").collect()
+    assert {(r.cart_id, r.checkout_seq): (r.total_amount, r.lines) for r in at_once} == {k: (r.total_amount, r.lines) for k, r in grown.items()}
+    assert len({r.order_id for r in grown.values()}) == len(grown)
+    last, whole = (jobs.published_checkouts(spark, t)[-1]["folder"] for t in (target, f"{target}/at-once"))
+    assert sorted(rows_of(spark.read.parquet(f"{last}/products")), key=repr) == sorted(rows_of(spark.read.parquet(f"{whole}/products")), key=repr)
+    rejected = [sorted(rows_of(jobs.read_checkouts(spark, t, "quarantine")), key=repr) for t in (target, f"{target}/at-once")]
+    assert rejected[0] == rejected[1]
+    assert jobs.checkout_batch(spark, source, target=target).count() == len(grown) and len(jobs.published_checkouts(spark, target)) == 2
+    with pytest.raises(ValueError, match="another target"):
+        jobs.checkout_batch(spark, source, tax_rate="0.2", target=target)
+
+
+def test_checkouts_of_one_source_have_one_folder(spark):
+    source = tempfile.mkdtemp(prefix="job-src-")
+    for name in ("products", "cart_events", "pos_orders"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{source}/{name}.parquet")
+    files = [sorted(jobs.checkout_batch(spark, source).inputFiles()) for _ in range(2)]
+    assert files[0] == files[1]
+
+
 def test_sales_history_rerun_adds_no_row(spark, target):
     source = data_dir("sf0.001")
     first = jobs.load_sales_history(spark, source, target=target).count()

@@ -21,7 +21,7 @@ from ovenbook.sources import read_table
 from ovenbook.streaming import orders as order_streams
 from ovenbook.streaming.catalog import CatalogState, start_product_changes_stream
 from ovenbook.streaming.checkout import CheckoutState, start_checkout_stream
-from ovenbook.streaming.common import run_to_end
+from ovenbook.streaming.common import stream_source, run_to_end
 from ovenbook.streaming.hourly import hourly_revenue_of, start_hourly_revenue
 from tests.compare import rows_of
 from tests.conftest import data_dir
@@ -127,6 +127,24 @@ def test_live_dashboard_rebuilds_when_categories_change(spark, work):
     same(by_category, expected)
 
 
+def test_live_dashboard_refreshes_without_new_orders(spark, work):
+    source, live, dims = data_dir("sf0.001"), f"{work}/live", f"{work}/dims"
+    heads, lines = stream_source(source, "pos_orders"), stream_source(source, "order_details")
+
+    def refresh():
+        run_to_end(order_streams.start_live_dashboard(spark, heads, lines, dims, live, "year", "2024-12-31", trigger={"availableNow": True}))
+        return order_streams.dashboard_cards_of(spark, live).first()
+
+    read_table(spark, source, "categories").write.parquet(f"{dims}/categories.parquet")
+    products = read_table(spark, source, "products")
+    products.write.parquet(f"{dims}/products.parquet")
+    before = refresh()
+    for name in ("Renamed once", "Renamed twice"):  # each refresh is a restart of the stream
+        products.withColumn("name", F.lit(name)).write.mode("overwrite").parquet(f"{dims}/products.parquet")
+        after = refresh()
+        assert after.top_product == name and after.total_revenue == before.total_revenue and after.order_count == before.order_count
+
+
 # In order; adds before the checkouts, clears and removes that belong among them; by product, ends last.
 @pytest.mark.parametrize("arrival", [["seq", "cart_id"], ["action", "seq"], ["product_id", "seq"]])
 def test_checkout_stream_equals_batch_in_any_order_of_arrival(spark, work, arrival):
