@@ -31,6 +31,7 @@ from ovenbook.operators.ordinals import running_count
 ACTIONS = ("add", "remove", "clear", "checkout")
 MAX_QUANTITY = Decimal("999.99")  # largest quantity the till's spin box accepts
 MIN_WEIGHED_QUANTITY = Decimal("0.1")  # smallest weight for goods of the 'Sweet' category
+PRICE_MODES = ("unit", "by_unit_type")
 WEIGHED_CATEGORY = "Sweet"  # the one category sold by weight, compared exactly
 
 
@@ -39,9 +40,20 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["cart_id", "seq"])
 
 
-def checked_events(events: DataFrame, products: DataFrame) -> DataFrame:
+def catalog_price(price_mode: str = "unit") -> Column:
+    """The price of a catalog row. The till always reads ``price_per_unit`` ('unit'); 'by_unit_type'
+    reads the price per kilogram of goods sold by weight, if they have one."""
+    if price_mode not in PRICE_MODES:
+        raise ValueError(f"unknown price mode {price_mode!r}; expected one of {PRICE_MODES}")
+    per_unit = F.col("price_per_unit")
+    if price_mode == "unit":
+        return per_unit
+    return F.when((F.col("unit_type") == "kg") & F.col("price_per_kg").isNotNull(), F.col("price_per_kg")).otherwise(per_unit)
+
+
+def checked_events(events: DataFrame, products: DataFrame, price_mode: str = "unit") -> DataFrame:
     """Every distinct click with ``action_norm``, ``reason``, ``unit_label`` and, for adds, the
-    catalog ``name``, till ``price`` (``price_per_unit`` or 0.00) and ``price_missing``."""
+    catalog ``name``, ``price`` (see ``catalog_price``; 0.00 without one) and ``price_missing``."""
     catalog = products.select(
         "product_id",
         F.lit(True).alias("_known"),
@@ -49,7 +61,7 @@ def checked_events(events: DataFrame, products: DataFrame) -> DataFrame:
         F.col("category").alias("_category"),
         F.col("unit_type").alias("_unit_type"),
         "name",
-        F.col("price_per_unit").alias("_unit_price"),
+        catalog_price(price_mode).alias("_unit_price"),
     )
     ev = distinct_events(events).join(catalog, "product_id", "left")
     norm = F.lower(ws_trim(F.col("action")))
@@ -86,9 +98,10 @@ def validate_cart_events(events: DataFrame, products: DataFrame) -> DataFrame:
     return checked_events(events, products).select("cart_id", "seq", "action_norm", "reason", "unit_label")
 
 
-def price_cart_events(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Valid adds with catalog name and till price; kg-only products sell at 0.00."""
-    checked = checked_events(events, products)
+def price_cart_events(events: DataFrame, products: DataFrame, price_mode: str = "unit") -> DataFrame:
+    """Valid adds with catalog name and price. At the till, kg-only products sell at 0.00; with
+    ``price_mode`` 'by_unit_type' they cost their price per kilogram."""
+    checked = checked_events(events, products, price_mode)
     return checked.where((F.col("action_norm") == "add") & F.col("reason").isNull()).select(
         "cart_id", "seq", "product_id", "name", "quantity", "price", "price_missing"
     )
@@ -142,12 +155,12 @@ def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     return adds.select("cart_id", "seq", "epoch", "checkout_seq", "product_id", "quantity")
 
 
-def merge_lines(adds: DataFrame) -> DataFrame:
-    """One cart line per (cart, epoch, product) from surviving priced adds.
+def cart_quantities(adds: DataFrame) -> DataFrame:
+    """Per (cart, epoch, product), the ``quantity`` that the till shows and the ``billed`` one.
 
-    For adds q1..qn at till price p, with r rounding half up to cents, the till keeps
-    quantity = r(q1) + ... + r(qn) and line_total = r((quantity - r(qn) + qn) * p): its grid
-    stores quantities at two decimals but prices the last add before that rounding.
+    For adds q1..qn, with r rounding half up to hundredths, the till shows r(q1) + ... + r(qn) but
+    bills that with qn in place of r(qn): its grid stores quantities at two decimals and prices the
+    last add before that rounding.
     """
     extra = [F.max("ended_by").alias("ended_by")] if "ended_by" in adds.columns else []
     grouped = adds.groupBy("cart_id", "epoch", "product_id").agg(
@@ -161,8 +174,13 @@ def merge_lines(adds: DataFrame) -> DataFrame:
         *extra,
     )
     quantity = F.col("_qty").cast("decimal(15,2)")
-    line_total = cents((quantity - cents(F.col("_last"), 15) + F.col("_last")) * F.col("price"), 18)
-    lines = grouped.withColumn("quantity", quantity).withColumn("line_total", line_total)
+    return grouped.withColumns({"quantity": quantity, "billed": quantity - cents(F.col("_last"), 15) + F.col("_last")})
+
+
+def merge_lines(adds: DataFrame) -> DataFrame:
+    """One cart line per (cart, epoch, product) from surviving priced adds (see ``cart_quantities``),
+    with its total rounded to cents."""
+    lines = cart_quantities(adds).withColumn("line_total", cents(F.col("billed") * F.col("price"), 18))
     numbered = running_count(lines, ["cart_id", "epoch"], "_first_seq", F.lit(True), "line_no")
     return numbered.select(
         "cart_id", "epoch", "checkout_seq", (F.col("line_no") + 1).cast("int").alias("line_no"),

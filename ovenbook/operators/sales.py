@@ -14,14 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ovenbook.functions.periods import in_period
+from ovenbook.functions.periods import in_period, order_month_filter
 from ovenbook.functions.text import label_key
 
 LINE_COLUMNS = ["order_id", "product_id", "quantity", "price"]
+MONTH = "order_month"  # the partition column of a stored history
 
 
 def orders_in_period(pos_orders: DataFrame, period: str = "year", as_of=None) -> DataFrame:
-    """Order headers whose ``order_ts`` falls in the period; headers without lines included."""
+    """Order headers whose ``order_ts`` falls in the period; headers without lines included. Of a
+    history stored by ``order_month``, only the period's months are read."""
+    if MONTH in pos_orders.columns:
+        pos_orders = pos_orders.where(order_month_filter(MONTH, period, as_of))
     return pos_orders.where(in_period("order_ts", period, as_of))
 
 
@@ -49,8 +53,12 @@ def within_order_ids(order_details: DataFrame, headers: DataFrame) -> DataFrame:
     Order ids rise with time, so the headers of a period span a few narrow id ranges (one per
     month of the period; the year-blind month period has one per year). Filtering the lines by
     them lets Parquet skip every row group outside the period, although the lines table has no
-    time column. The exact join afterwards still decides which lines belong.
+    time column. Of a history stored by ``order_month``, the lines of the headers' months are read
+    instead. The exact join afterwards still decides which lines belong.
     """
+    if MONTH in order_details.columns and MONTH in headers.columns:
+        months = [r[MONTH] for r in headers.select(MONTH).distinct().collect()]  # one row per month
+        return order_details.where(F.col(MONTH).isin(months))
     ranges = order_id_ranges(headers)
     if not ranges:
         return order_details.where(F.lit(False))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook import schemas
-from ovenbook.operators import dashboard, maintenance as m, orders, sales
+from ovenbook.operators import accounting, dashboard, maintenance as m, orders, sales, versions
 from ovenbook.operators.sales import orders_in_period, product_totals, sold_lines, with_current_name
 from ovenbook.session import checkpoint_root, materialize, new_work_dir
 from ovenbook.sources import Tables, write_table
@@ -185,6 +185,28 @@ def load_sales_history(spark: SparkSession, source: str, target: str | None = No
     )
 
 
+def sales_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store sales by month, category and cashier with every subtotal; returns the stored cube."""
+    t = Tables(spark, source)
+    path = f"{_target(spark, target, 'sales_cube')}/sales_cube"
+    write_table(accounting.sales_cube(t.order_details, t.pos_orders, t.products), path)
+    return spark.read.parquet(path)
+
+
+def product_version_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store every version of every product with the time it was valid; returns the stored versions."""
+    t = Tables(spark, source)
+    path = f"{_target(spark, target, 'product_versions')}/product_versions"
+    write_table(versions.product_versions(t.products, t.product_changes, t.product_change_times), path)
+    return spark.read.parquet(path)
+
+
+def sales_by_product_version(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Sales under the name and category each product had when sold. Stores the versions first."""
+    t = Tables(spark, source)
+    return versions.sales_by_product_version(t.order_details, t.pos_orders, t.products, product_version_history(spark, source, target))
+
+
 # Back-office maintenance ---------------------------------------------------------------------
 
 def apply_product_changes(spark: SparkSession, source: str, now: str = "2025-01-01 00:00:00", target: str | None = None) -> DataFrame:

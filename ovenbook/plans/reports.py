@@ -6,55 +6,63 @@ parameters with the dashboard's defaults (period 'year', as_of 2024-12-31).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.operators import analysis, catalog, dashboard, history, maintenance, quality, sales, shifts
-from ovenbook.sources import Tables
+from ovenbook.operators import accounting, analysis, baskets, catalog, dashboard, history, maintenance, quality, rankings, sales, shifts
+from ovenbook.sources import Tables, stored_history
 
 AS_OF = "2024-12-31"
 
 
-def orders_in_period(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    return sales.orders_in_period(Tables(spark, source).pos_orders, period, as_of)
+def _tables(spark: SparkSession, source: str, history: str | None) -> Tables:
+    """The tables of ``source``; with ``history``, orders and lines come from the history that
+    ``load_sales_history`` stored there, of which a report reads only its period's months."""
+    return Tables(spark, source, **(stored_history(spark, history) if history else {}))
 
 
-def sales_by_product(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    t = Tables(spark, source)
+def orders_in_period(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    return sales.orders_in_period(_tables(spark, source, history).pos_orders, period, as_of).drop(sales.MONTH)
+
+
+def sales_by_product(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    t = _tables(spark, source, history)
     return sales.sales_by_product(t.order_details, t.pos_orders, t.products, period, as_of)
 
 
-def sales_by_category(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    t = Tables(spark, source)
+def sales_by_category(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    t = _tables(spark, source, history)
     return sales.sales_by_category(t.order_details, t.pos_orders, t.products, t.categories, period, as_of)
 
 
-def sales_by_category_all(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    t = Tables(spark, source)
+def sales_by_category_all(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    t = _tables(spark, source, history)
     return sales.sales_by_category(t.order_details, t.pos_orders, t.products, t.categories, period, as_of, include_empty=True)
 
 
-def total_revenue(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    t = Tables(spark, source)
+def total_revenue(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    t = _tables(spark, source, history)
     return dashboard.total_revenue(t.order_details, t.pos_orders, t.products, period, as_of)
 
 
-def products_and_orders_count(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    t = Tables(spark, source)
+def products_and_orders_count(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    t = _tables(spark, source, history)
     return dashboard.products_and_orders_count(t.order_details, t.pos_orders, t.products, period, as_of)
 
 
-def top_product(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    t = Tables(spark, source)
+def top_product(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    t = _tables(spark, source, history)
     return sales.top_product(t.order_details, t.pos_orders, t.products, period, as_of)
 
 
-def avg_order_value(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    return dashboard.avg_order_value(Tables(spark, source).pos_orders, period, as_of)
+def avg_order_value(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    return dashboard.avg_order_value(_tables(spark, source, history).pos_orders, period, as_of)
 
 
-def dashboard_cards(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF) -> DataFrame:
-    t = Tables(spark, source)
+def dashboard_cards(spark: SparkSession, source: str, period: str = "year", as_of=AS_OF, history: str | None = None) -> DataFrame:
+    t = _tables(spark, source, history)
     return dashboard.dashboard_cards(t.order_details, t.pos_orders, t.products, period, as_of)
 
 
@@ -270,3 +278,40 @@ def cashier_shift_summary(spark: SparkSession, source: str) -> DataFrame:
 def category_price_changes(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     return history.category_price_changes(t.order_details, t.pos_orders, t.products)
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return baskets.products_bought_together(t.order_details, t.pos_orders, t.products)
+
+
+def cart_suggestions(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+    t = Tables(spark, source)
+    return baskets.cart_suggestions(t.cart_events, t.order_details, t.pos_orders, t.products, k)
+
+
+def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return rankings.product_abc_classes(t.order_details, t.pos_orders, t.products)
+
+
+def sorted_lists(spark: SparkSession, source: str, products: tuple[str, bool] = ("price_per_unit", True),
+                 users: tuple[str, bool] = ("username", False), categories: tuple[str, bool] = ("category", False)) -> DataFrame:
+    """The three back-office lists, each in the order of a column and a direction (True: descending)."""
+    t = Tables(spark, source)
+    lists = {"products": products, "users": users, "categories": categories}
+    return reduce(DataFrame.unionByName, (rankings.sorted_list(getattr(t, name), name, *order) for name, order in lists.items()))
+
+
+def monthly_tax_return(spark: SparkSession, source: str) -> DataFrame:
+    return accounting.monthly_tax_return(Tables(spark, source).pos_orders)
+
+
+def unauthorised_orders(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return accounting.unauthorised_orders(t.pos_orders, t.users)
+
+
+def till_pricing_shortfall(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return accounting.till_pricing_shortfall(t.cart_events, t.products)

@@ -69,6 +69,8 @@ CART_EVENTS = T.StructType(
 )
 
 # Form saves arrive as raw text; only the sequence number and the edited id are typed.
+PRODUCT_CHANGE_TIMES = T.StructType([T.StructField("seq", T.LongType()), T.StructField("saved_at", T.TimestampNTZType())])
+
 PRODUCT_CHANGES = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -135,6 +137,7 @@ TABLES = {
     "order_details": ORDER_DETAILS,
     "cart_events": CART_EVENTS,
     "product_changes": PRODUCT_CHANGES,
+    "product_change_times": PRODUCT_CHANGE_TIMES,
     "user_changes": USER_CHANGES,
     "category_changes": CATEGORY_CHANGES,
 }

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ovenbook import schemas
 
@@ -30,6 +31,17 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     return reader.parquet(path)
 
 
+def stored_history(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Headers and lines of an order history stored under ``root``, partitioned by ``order_month``."""
+    month = T.StructField("order_month", T.IntegerType())
+    lines = [*schemas.ORDER_DETAILS.fields, schemas.POS_ORDERS["order_ts"], schemas.POS_ORDERS["user_id"], month]
+    headers = [*schemas.POS_ORDERS.fields, month]
+    return {
+        name: spark.read.schema(T.StructType(fields)).parquet(f"{root.rstrip('/')}/{name}")
+        for name, fields in (("pos_orders", headers), ("order_details", lines))
+    }
+
+
 class Tables:
     """The shop's tables under one source folder, each read lazily on first use.
 
@@ -81,6 +93,10 @@ class Tables:
     def product_changes(self) -> DataFrame:
         return self._get("product_changes")
 
+    @cached_property
+    def product_change_times(self) -> DataFrame:
+        return self._get("product_change_times")
+
     @cached_property
     def user_changes(self) -> DataFrame:
         return self._get("user_changes")

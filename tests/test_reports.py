@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ovenbook.operators import catalog, dashboard, history, quality, sales, shifts
-from ovenbook.plans import reports
+from ovenbook.operators import accounting, baskets, catalog, dashboard, history, quality, rankings, sales, shifts
+from ovenbook.plans import jobs, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
 
@@ -54,6 +54,13 @@ CASES = [
     (reports.late_synced_orders, quality.LATE_SYNCED_ORDERS_SQL),
     (reports.cashier_shift_summary, shifts.CASHIER_SHIFT_SUMMARY_SQL),
     (reports.category_price_changes, history.CATEGORY_PRICE_CHANGES_SQL),
+    (reports.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (reports.product_abc_classes, rankings.PRODUCT_ABC_CLASSES_SQL),
+    (reports.sorted_lists, rankings.SORTED_LISTS_SQL),
+    (reports.monthly_tax_return, accounting.MONTHLY_TAX_RETURN_SQL),
+    (reports.unauthorised_orders, accounting.UNAUTHORISED_ORDERS_SQL),
+    (reports.till_pricing_shortfall, accounting.TILL_PRICING_SHORTFALL_SQL),
+    (jobs.sales_cube, accounting.SALES_CUBE_SQL),
 ]
 
 
