@@ -11,8 +11,8 @@ sides of every micro-batch are handled together. Each micro-batch:
    ends before their header arrives);
 4. hands the newly stored lines to the job's consumer (running totals or dashboard refresh).
 
-The stored headers and lines are scanned only within the order-id range of the batch's lines,
-which Parquet statistics prune well because ids rise with time. No streaming state grows with
+The stored headers and lines are scanned only within a few narrow ranges around the order ids of the
+batch's lines, which Parquet statistics prune well because ids rise with time. No streaming state grows with
 the history: everything lives in the batch-keyed tables, and a replayed batch rewrites them.
 """
 
@@ -20,8 +20,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,10 +64,17 @@ def order_stream(spark: SparkSession, headers_path: str, lines_path: str, max_fi
     return orders.unionByName(_tag(clock.select("value"), "tick"))
 
 
-def id_span(lines: DataFrame) -> tuple[int, int] | None:
-    """The smallest and largest order id among ``lines``; None without any."""
-    row = lines.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
-    return None if row["lo"] is None else (row["lo"], row["hi"])
+def near_ids(lines: DataFrame, pieces: int = 64) -> Column | None:
+    """A filter for the order ids around those of ``lines``; None without any.
+
+    The span of their ids is cut into ``pieces``, of which the driver gets the least and greatest
+    id. So a re-sent old line adds a narrow range, and not all ids between it and today's."""
+    low, high = lines.agg(F.min("order_id"), F.max("order_id")).first()
+    if low is None:
+        return None
+    piece = F.floor((F.col("order_id") - low) * pieces / (high - low + 1))
+    ranges = lines.groupBy(piece.alias("piece")).agg(F.min("order_id"), F.max("order_id")).collect()
+    return reduce(Column.__or__, (F.col("order_id").between(r[1], r[2]) for r in ranges))
 
 
 class OrderIngest:
@@ -74,8 +82,8 @@ class OrderIngest:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.headers = BatchLog(spark, f"{self.root}/pos_orders", ("order_month",))
-        self.lines = BatchLog(spark, f"{self.root}/order_details", ("order_month",))
+        self.headers = BatchLog(spark, f"{self.root}/pos_orders", "order_month")
+        self.lines = BatchLog(spark, f"{self.root}/order_details", "order_month")
         self.pending = Snapshots(spark, f"{self.root}/pending")
 
     def stored_headers(self, before: int | None = None) -> DataFrame | None:
@@ -105,10 +113,9 @@ class OrderIngest:
         header_columns = ["order_id", "order_ts", "user_id", "order_month"]
         arrived = batch.where(F.col("kind") == "line").select(*LINE_COLUMNS).distinct()
         arriving = new_headers.select(*header_columns)
-        span, headers = id_span(arrived), self.stored_headers(before=batch_id + 1)
+        in_range, headers = near_ids(arrived), self.stored_headers(before=batch_id + 1)
         known, earlier = arriving, None
-        if span is not None and headers is not None:
-            in_range = F.col("order_id").between(*span)
+        if in_range is not None and headers is not None:
             known, earlier = headers.where(in_range).select(*header_columns), self.stored_lines(before=batch_id)
         fresh = arrived.join(known, "order_id")
         if earlier is not None:
@@ -268,8 +275,9 @@ class LiveDashboard:
         pairs = spark.createDataFrame([], "category string, order_id long")
         if lines is not None:
             pairs = lines.select("order_id", "product_id").join(mapping, "product_id").select("category", "order_id").distinct()
-            if earlier is not None:
-                pairs = pairs.join(earlier, ["category", "order_id"], "left_anti")
+            around = near_ids(lines)
+            if earlier is not None and around is not None:
+                pairs = pairs.join(earlier.where(around), ["category", "order_id"], "left_anti")
         self.pairs.write(pairs.withColumn("generation", F.lit(generation).cast("long")), batch_id)
         added = self.pairs.of(batch_id)
         counts = spark.createDataFrame([], "category string, order_count long")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -20,9 +22,10 @@ from ovenbook.plans import jobs, reports
 from ovenbook.sources import read_table
 from ovenbook.streaming import orders as order_streams
 from ovenbook.streaming.catalog import CatalogState, start_product_changes_stream
-from ovenbook.streaming.checkout import CheckoutState, start_checkout_stream
+from ovenbook.streaming.checkout import CheckoutState, _group_of, start_checkout_stream
 from ovenbook.streaming.common import stream_source, run_to_end
 from ovenbook.streaming.hourly import hourly_revenue_of, start_hourly_revenue
+from ovenbook.streaming.store import Snapshots
 from tests.compare import rows_of
 from tests.conftest import data_dir
 
@@ -202,3 +205,38 @@ def test_product_changes_stream_equals_batch(spark, work):
     same(state.current(), batch)
     quarantine = state.quarantine.before()
     same(quarantine.select("seq", "reason"), m.product_quarantine(read_table(spark, source, "product_changes"), starting))
+
+
+def test_snapshots_keep_a_bounded_number_of_files(spark, work):
+    table = Snapshots(spark, f"{work}/table")
+    for batch in [0, 1, 1, 2, *range(7, 40, 2), 39]:  # some batches are replayed, some write nothing
+        before = table.latest(before=batch)
+        table.write(spark.range(batch, batch + 1), batch)
+        assert before is None or before.first().id < batch
+        assert table.latest().first().id == batch
+    assert table.latest(before=39).first().id == 37
+    assert len(os.listdir(f"{work}/table")) == len(os.listdir(f"{work}/table_versions")) == Snapshots.KEPT
+
+
+def test_an_old_line_does_not_widen_the_read(spark):
+    lines = spark.createDataFrame([(7,), *((i,) for i in range(100_000, 100_050))], "order_id long")
+    assert spark.range(200_000).withColumnRenamed("id", "order_id").where(order_streams.near_ids(lines)).count() == 51
+    assert order_streams.near_ids(lines.limit(0)) is None
+
+
+def test_a_late_click_reads_its_own_carts_only(spark, work):
+    products = read_table(spark, data_dir("sf0.001"), "products")
+    state = CheckoutState(spark, f"{work}/till")
+
+    def arrive(batch_id, carts, seq):
+        rows = [(cart, seq, datetime(2024, 5, 1, 9, seq), 1, "clear", None, None) for cart in carts]
+        state.apply(spark.createDataFrame(rows, schemas.CART_EVENTS), batch_id, products, "0.15")
+
+    arrive(0, range(60), 5)
+    own = set(glob.glob(f"{work}/till/clicks/*"))
+    group = spark.range(1).select(_group_of(F.lit(3).cast("long"))).first()[0]
+    for folder in own:
+        if not folder.endswith(f"carts={group}") and "carts=" in folder:
+            (Path(folder) / "batch_id=0" / "part-unreadable.parquet").write_text("whoever reads this group fails")
+    arrive(1, [3], 2)
+    assert state.clicks.before(parts=[group]).where("cart_id = 3").count() == 2
