@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbook.operators.sales import orders_in_period, product_categories, sold_lines
+from ovenbook.session import materialize
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -106,42 +107,49 @@ def demand_forecast(order_details, pos_orders, products, horizon_start: str = "2
     )
 
 
-def stock_movement_ledger(products, order_details, pos_orders, stock_edits: DataFrame | None = None,
-                          opening_date: str = "2024-12-01", edit_date: str = "2025-01-01") -> DataFrame:
-    """Stock of every product after each day with a movement, from ``opening_date`` on.
+def stock_movement_ledger(products, order_details, pos_orders, saves: DataFrame | None = None, opening_date: str = "2024-12-01") -> DataFrame:
+    """Stock of every product after each day on which it was sold or its stock was set.
 
-    The catalog's ``stock_quantity`` is the opening stock at the start of ``opening_date``; it
-    appears as each product's first row, dated the day before, so every product is listed.
-    Sales of each later day subtract their quantity. ``stock_edits`` (product_id,
-    stock_quantity), the accepted form saves, set the stock at the start of ``edit_date``
-    (before that day's sales). Days are ordered per product, so a window holds at most one row
-    per calendar day of one product.
+    The catalog's ``stock_quantity`` is the stock at the start of ``opening_date``. Earlier days are
+    worked out backwards from it, by adding what was sold until then; the shop keeps no record of
+    deliveries or earlier form saves, so these levels assume that there were none. Each product's
+    first row, the day before the first sale of all, has the stock that this gives at the start.
+
+    ``saves`` (product_id, seq, saved_at, stock_quantity) are the accepted form saves from
+    ``opening_date`` on. A save sets the stock at its time; sales at that time or later subtract from
+    it. A new product starts with its first save. Sales meet the saves one row per product and day,
+    and a window holds at most one row per day of one product.
     Columns: product_id, day, sold_qty, set_to, stock_after.
     """
     opening = dt.date.fromisoformat(opening_date)
-    sales = daily_product_quantity(order_details, pos_orders, products, opening).select(
-        "product_id", "day", F.col("qty").alias("sold"), F.lit(None).cast("decimal(15,3)").alias("set_to")
-    )
-    opened = products.select(
-        "product_id", F.lit(opening - dt.timedelta(days=1)).alias("day"), F.lit(None).cast("decimal(25,3)").alias("sold"),
-        F.col("stock_quantity").cast("decimal(15,3)").alias("set_to"),
+    if saves is None:
+        saves = products.sparkSession.createDataFrame([], "product_id long, seq long, saved_at timestamp_ntz, stock_quantity decimal(15,3)")
+    last = saves.where(F.to_date("saved_at") >= F.lit(opening)).groupBy("product_id", F.to_date("saved_at").alias("day")).agg(
+        F.max_by(F.struct("saved_at", "stock_quantity"), F.struct("saved_at", "seq")).alias("last")
     )
-    moves = sales.unionByName(opened.withColumn("sold", F.col("sold").cast("decimal(25,3)")))
-    if stock_edits is not None:
-        edits = stock_edits.select(
-            "product_id", F.lit(dt.date.fromisoformat(edit_date)).alias("day"),
-            F.lit(None).cast("decimal(25,3)").alias("sold"), F.col("stock_quantity").cast("decimal(15,3)").alias("set_to"),
-        )
-        moves = moves.unionByName(edits)
-    per_day = moves.groupBy("product_id", "day").agg(
-        F.coalesce(F.sum("sold"), F.lit(0)).cast("decimal(25,3)").alias("sold_qty"), F.max("set_to").alias("set_to")
+    lines = sold_lines(order_details, pos_orders).join(products.select("product_id"), "product_id", "left_semi")
+    lines = lines.withColumn("day", F.to_date("order_ts")).join(last, ["product_id", "day"], "left")
+    since = F.when(F.col("order_ts") >= F.col("last.saved_at"), F.col("quantity"))
+    sold = materialize(lines.groupBy("product_id", "day").agg(F.sum("quantity").alias("sold"), F.sum(since).alias("since")))
+
+    first_day = min(sold.agg(F.min("day")).first()[0] or opening, opening) - dt.timedelta(days=1)
+    earlier = sold.where(F.col("day") < F.lit(opening)).groupBy("product_id").agg(F.sum("sold").alias("earlier"))
+    opened = products.select("product_id", "stock_quantity").join(earlier, "product_id", "left").select(
+        "product_id", F.lit(first_day).alias("day"), F.lit(0).cast("decimal(25,3)").alias("sold_qty"), F.lit(0).cast("decimal(25,3)").alias("counted"),
+        (F.col("stock_quantity") + F.coalesce("earlier", F.lit(0))).cast("decimal(25,3)").alias("set_to"),
     )
+    set_to = F.col("last.stock_quantity").cast("decimal(25,3)")
+    counted = F.when(set_to.isNull(), F.col("sold")).otherwise(F.col("since"))
+    per_day = opened.unionByName(sold.join(last, ["product_id", "day"], "full").select(
+        "product_id", "day", F.coalesce("sold", F.lit(0)).cast("decimal(25,3)").alias("sold_qty"),
+        F.coalesce(counted, F.lit(0)).cast("decimal(25,3)").alias("counted"), set_to.alias("set_to"),
+    ))
     by_day = Window.partitionBy("product_id").orderBy("day")
     segment = F.sum(F.when(F.col("set_to").isNotNull(), 1).otherwise(0)).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
     segmented = per_day.withColumn("_seg", segment)
     in_segment = Window.partitionBy("product_id", "_seg").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     base = F.first("set_to", ignorenulls=True).over(in_segment)
-    sold_since = F.sum("sold_qty").over(in_segment)
+    sold_since = F.sum("counted").over(in_segment)
     ledger = segmented.withColumn("stock_after", (F.coalesce(base, F.lit(0)) - sold_since).cast("decimal(25,3)"))
     return ledger.select("product_id", "day", "sold_qty", "set_to", "stock_after")
 

@@ -15,6 +15,16 @@ from ovenbook.operators.sales import sold_lines
 VERSIONED = ["name", "category", "price_per_kg", "price_per_unit", "unit_type"]
 
 
+def timed_saves(products: DataFrame, product_changes: DataFrame, change_times: DataFrame) -> DataFrame:
+    """Accepted product saves with their time: edits of catalog products, and new products under the
+    ids that ``insert_products`` gives them. Saves without a time are left out."""
+    saves = normalize_products(product_changes, products)
+    fresh = assign_ids(saves.where(F.col("product_id").isNull()).drop("product_id"), "product_id", largest_id(products, "product_id"))
+    edits = saves.where(F.col("product_id").isNotNull()).join(products.select("product_id"), "product_id", "left_semi")
+    columns = ["product_id", "seq", *VERSIONED, "stock_quantity", "saved_at"]
+    return fresh.unionByName(edits).join(change_times.select("seq", "saved_at"), "seq").select(*columns)
+
+
 def product_versions(products: DataFrame, product_changes: DataFrame, change_times: DataFrame) -> DataFrame:
     """Every version of every product with [``valid_from``, ``valid_to``).
 
@@ -24,12 +34,8 @@ def product_versions(products: DataFrame, product_changes: DataFrame, change_tim
     time are ignored. ``valid_to`` is null for the last version; versions that start together are
     all kept, in the order of their saves.
     """
-    saves = normalize_products(product_changes, products)
-    times = change_times.select("seq", "saved_at")
-    fresh = assign_ids(saves.where(F.col("product_id").isNull()).drop("product_id"), "product_id", largest_id(products, "product_id"))
-    edits = saves.where(F.col("product_id").isNotNull()).join(products.select("product_id"), "product_id", "left_semi")
     start = products.select("product_id", F.lit(None).cast("long").alias("seq"), *VERSIONED, F.lit(None).cast("timestamp_ntz").alias("saved_at"))
-    saved = fresh.unionByName(edits).join(times, "seq").select("product_id", "seq", *VERSIONED, "saved_at")
+    saved = timed_saves(products, product_changes, change_times).drop("stock_quantity")
 
     by_time = Window.partitionBy("product_id").orderBy(F.col("saved_at").asc_nulls_first(), F.col("seq").asc_nulls_first())
     values = F.struct(*VERSIONED)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.operators import accounting, analysis, baskets, catalog, dashboard, history, maintenance, quality, rankings, sales, shifts
+from ovenbook.operators import accounting, analysis, baskets, catalog, dashboard, history, quality, rankings, sales, shifts, versions
 from ovenbook.sources import Tables, stored_history
 
 AS_OF = "2024-12-31"
@@ -243,17 +243,11 @@ def demand_forecast(spark: SparkSession, source: str, horizon_start: str = "2024
     return analysis.demand_forecast(t.order_details, t.pos_orders, t.products, horizon_start)
 
 
-def stock_movement_ledger(spark: SparkSession, source: str, opening_date: str = "2024-12-01", edit_date: str = "2025-01-01") -> DataFrame:
-    """Ledger from the December snapshot: sales subtract daily; the product form's accepted edits
-    set stock on ``edit_date`` and its new products open with their entered stock."""
+def stock_movement_ledger(spark: SparkSession, source: str, opening_date: str = "2024-12-01") -> DataFrame:
+    """Stock after each day, from all sales and the product form's saves at their own times."""
     t = Tables(spark, source)
-    normalized = maintenance.normalize_products(t.product_changes, t.products)
-    base = maintenance.largest_id(t.products, "product_id")
-    added = maintenance.new_products(normalized, base, f"{edit_date} 00:00:00").select("product_id", "stock_quantity")
-    last_edit = normalized.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.max_by("stock_quantity", "seq").alias("stock_quantity")
-    ).join(t.products.select("product_id"), "product_id", "left_semi")
-    return analysis.stock_movement_ledger(t.products, t.order_details, t.pos_orders, last_edit.unionByName(added), opening_date, edit_date)
+    saves = versions.timed_saves(t.products, t.product_changes, t.product_change_times)
+    return analysis.stock_movement_ledger(t.products, t.order_details, t.pos_orders, saves, opening_date)
 
 
 def weekday_category_revenue(spark: SparkSession, source: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenbook import schemas
-from ovenbook.operators import accounting, baskets, cart, rankings
+from ovenbook.operators import accounting, analysis, baskets, cart, rankings
 from ovenbook.plans import jobs, reports
 from tests.compare import rows_of
 from tests.conftest import data_dir
@@ -113,6 +113,24 @@ def test_lists_in_any_order(spark):
         reports.sorted_lists(spark, source, users=("credential", False))
 
 
+def test_stock_before_and_after_the_opening(spark, shop):
+    def at(month, day, hour=12):
+        return dt.datetime(2024, month, day, hour)
+
+    products = shop[0].where("product_id < 3").withColumn("stock_quantity", F.lit(10).cast("decimal(15,3)"))
+    times = [at(11, 1), at(11, 20), at(12, 1), at(12, 5, 8), at(12, 5, 12), at(12, 6)]
+    orders = typed(spark, schemas.POS_ORDERS, "order_id int, order_ts timestamp_ntz", list(enumerate(times)))
+    lines = typed(spark, schemas.ORDER_DETAILS, "order_id int, product_id int, quantity int, price int", [(i, 1, i + 1, 1) for i in range(6)])
+    saves = spark.createDataFrame([(1, 1, at(12, 5, 9), 99), (1, 2, at(12, 5, 12), 50), (7, 3, at(12, 2), 8)], "product_id long, seq long, saved_at timestamp_ntz, stock_quantity int")
+    found = analysis.stock_movement_ledger(products, lines, orders, saves, "2024-12-01").collect()
+    rows = sorted((r.product_id, r.day.isoformat()[5:], int(r.sold_qty), int(r.stock_after)) for r in found)
+    # Ten at the start of 1 December, after three were sold; set to 50 at noon of the 5th, as five are sold.
+    assert rows == [
+        (1, "10-31", 0, 13), (1, "11-01", 1, 12), (1, "11-20", 2, 10), (1, "12-01", 3, 7), (1, "12-05", 9, 45), (1, "12-06", 6, 39),
+        (2, "10-31", 0, 10), (7, "12-02", 0, 8),
+    ]
+
+
 @pytest.mark.parametrize("period,months", [("strict_month", {"202412"}), ("month", {"202312", "202412"})])
 def test_reports_read_only_the_periods_months(spark, period, months):
     source, history = data_dir("sf0.001"), tempfile.mkdtemp(prefix="history-")
