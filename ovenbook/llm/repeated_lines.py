@@ -15,6 +15,9 @@ For more words, lines are cut into one piece more than words may differ, so that
 share a whole piece, moved by no more words than were changed between it and the line's nearer end.
 Lines that share one are compared as a whole: first with the earliest line that has the piece, and
 then with the others before the earliest similar line found so far.
+
+A line goes only for an earlier one that stays. So lines whose earliest similar line goes itself are
+compared again with those that are left, until every line is decided.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return (
         lines.select("id", "at", F.trim(F.regexp_replace("raw", r"[\x20\x09-\x0D]+", " ")).alias("plain"))
         .filter("plain <> ''")
-        .withColumns({"line": F.xxhash64("plain"), "words": F.length("plain") - F.length(F.replace("plain", F.lit(" "))) + 1})
+        .withColumns({"line": F.unhex(F.md5("plain")), "words": F.length("plain") - F.length(F.replace("plain", F.lit(" "))) + 1})
     )
 
 
@@ -46,20 +49,14 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Lines are in the order of id, nulls last, and of their place. Runs of white space count as one
     space. Of two lines, one word may differ for every ``min_words`` words of the longer one, and
-    ``max_edits`` (1 or more) at most; shorter lines repeat only equal ones. Lines without words always stay. Rows that repeat an id are one document: a
-    line at the same place in them is the same line.
+    ``max_edits`` (1 or more) at most; shorter lines repeat only equal ones. ``keep_id`` and ``keep_at``
+    name a line that stays. Lines without words always stay. Rows that repeat an id are one
+    document: a line at the same place in them is the same line.
     """
     lines = _lines(docs, id_column, text_column)
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "at")
-    halves = F.when(F.col("words") >= min_words - 1, _halves(F.split("plain", " "), F.col("words"))).alias("halves")
-    pieces = _pieces(F.split("plain", " "), F.col("words"), min_words, max_edits).alias("pieces")
-    distinct = lines.select(*LINE, place.alias("place"), halves, pieces).groupBy(*LINE).agg(
-        F.min("place").alias("first"), F.first("halves").alias("halves"), F.first("pieces").alias("pieces")
-    )
-    distinct = stored(distinct, "lines")
-    near = _near_lines(lines, distinct, min_words)
-    if max_edits > 1:
-        near = _farther_lines(lines, distinct, stored(near, "near-lines"), min_words, max_edits)
+    distinct = stored(lines.groupBy(*LINE).agg(F.min(place).alias("first"), F.first("plain").alias("plain")), "lines")
+    near = _lines_to_drop(distinct, min_words, max_edits)
     repeated = distinct.select(*NEIGHBOUR).join(near, LINE, "left").select(*LINE, F.coalesce("near", "first").alias("keep"))
     return lines.select(*LINE, "id", "at").join(repeated, LINE).filter(
         ~(F.col("id").eqNullSafe(F.col("keep.id")) & (F.col("at") == F.col("keep.at")))
@@ -80,6 +77,39 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     return joined.select(*(text.alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
+def _lines_to_drop(distinct: DataFrame, min_words: int, max_edits: int) -> DataFrame:
+    """The ``near`` place of an earlier similar line that stays, for each distinct line that has one.
+
+    A line stays if no line before it is similar, or if all of those go. In each round the earliest
+    undecided line is decided, and most others are; later rounds see only lines that share a part
+    with one that is undecided.
+    """
+    dropped = None
+    while True:
+        near = _near_lines(distinct, min_words)
+        if max_edits > 1:
+            near = _farther_lines(distinct, stored(near, "near-lines"), min_words, max_edits)
+        found = stored(distinct.select(*NEIGHBOUR).join(near, LINE), "links")
+        going = stored(found.join(found.select(F.col("first").alias("near")), "near", "left_anti").select(*LINE, "near"), "dropped-lines")
+        dropped = going if dropped is None else dropped.union(going)
+        undecided = found.join(going, LINE, "left_anti").select(*LINE)
+        if undecided.isEmpty():
+            return dropped
+        parts = F.explode(F.concat(_halves_of(min_words), _pieces_of(min_words, max_edits))).alias("part")
+        left = distinct.join(going, LINE, "left_anti")
+        theirs = left.join(undecided, LINE, "left_semi").select(parts).distinct()
+        related = left.select(*LINE, parts).join(theirs, "part", "left_semi").select(*LINE).distinct()
+        distinct = stored(left.join(related, LINE, "left_semi"), "undecided-lines")
+
+
+def _halves_of(min_words: int) -> Column:
+    return F.when(F.col("words") >= min_words - 1, _halves(F.split("plain", " "), F.col("words"))).otherwise(F.array().cast("array<long>"))
+
+
+def _pieces_of(min_words: int, max_edits: int) -> Column:
+    return _pieces(F.split("plain", " "), F.col("words"), min_words, max_edits)
+
+
 def _halves(words: Column, n: Column) -> Column:
     """Keys of the first and last halves, as long as a line of up to one word less or more has them."""
     sizes = [F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")]
@@ -88,13 +118,18 @@ def _halves(words: Column, n: Column) -> Column:
     return F.array_distinct(F.array(*first, *last))
 
 
-def _near_lines(lines: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
+def _sharing(distinct: DataFrame, parts: Column) -> DataFrame:
+    """``line`` and ``part`` for all parts that several lines have. The parts are counted alone, which
+    moves the fewest bytes; most lines share none."""
+    held = distinct.select("line", F.explode(parts).alias("part"))
+    shared = held.groupBy("part").agg(F.count("*").alias("lines")).filter("lines > 1").select("part")
+    return held.join(shared, "part")
+
+
+def _near_lines(distinct: DataFrame, min_words: int) -> DataFrame:
     """The ``near`` place of the earliest earlier line one word away, for each line that has one."""
-    halves = distinct.select(*LINE, F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().filter("count > 1").select("half")
-    candidates = stored(halves.join(shared, "half").select(*LINE).distinct(), "similar-lines")
-    texts = lines.select(*LINE, "plain").join(candidates, LINE, "left_semi").groupBy(*LINE).agg(F.first("plain").alias("plain"))
-    texts = stored(texts.join(distinct.select(*NEIGHBOUR), LINE), "similar-texts")
+    candidates = _sharing(distinct, _halves_of(min_words)).select("line").distinct()
+    texts = stored(distinct.join(candidates, "line", "left_semi"), "similar-texts")
 
     keys = _neighbourhoods(texts)
     met = keys.groupBy("key").agg(F.count("*").alias("lines")).filter("lines > 1").select("key")
@@ -169,15 +204,14 @@ def _pieces(words: Column, n: Column, min_words: int, max_edits: int) -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys))) if keys else F.array().cast("array<long>")
 
 
-def _farther_lines(lines: DataFrame, distinct: DataFrame, near: DataFrame, min_words: int, max_edits: int) -> DataFrame:
+def _farther_lines(distinct: DataFrame, near: DataFrame, min_words: int, max_edits: int) -> DataFrame:
     """``near`` with the lines that are up to ``max_edits`` words from an earlier one."""
-    piece = Window.partitionBy("piece")
-    members = distinct.select(*NEIGHBOUR, F.explode("pieces").alias("piece"))
-    members = members.withColumns({"lines": F.count("*").over(piece), "other": F.min(F.struct("first", *LINE)).over(piece)})
-    members = stored(members.filter("lines > 1").drop("lines"), "shared-pieces")
+    held = _sharing(distinct, _pieces_of(min_words, max_edits)).withColumnRenamed("part", "piece")
+    members = stored(held.join(distinct.select(*NEIGHBOUR), "line"), "shared-pieces")
+    firsts_of = members.groupBy("piece").agg(F.min(F.struct("first", *LINE)).alias("other"))
+    members = stored(members.join(firsts_of, "piece"), "first-of-pieces")
     coded = [_as_characters(F.split("plain", " "), part).alias(f"text{part}") for part in range(2)]
-    texts = lines.join(members.select(*LINE).distinct(), LINE, "left_semi").groupBy(*LINE).agg(F.first("plain").alias("plain"))
-    texts = stored(texts.select(*LINE, *coded), "coded-lines")
+    texts = stored(distinct.join(members.select("line").distinct(), "line", "left_semi").select(*LINE, *coded), "coded-lines")
 
     def similar(pairs: DataFrame) -> DataFrame:
         allowed = F.least(F.lit(max_edits), F.floor(F.greatest("words", "b_words") / min_words).cast("int"))
