@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ovenbook.llm.storage import stored
+from ovenbook.llm.storage import remove_tables, stored, tables_so_far
 
 MIN_WORDS = 5
 MAX_EDITS = 3
@@ -86,20 +86,24 @@ def _lines_to_drop(distinct: DataFrame, min_words: int, max_edits: int) -> DataF
     """
     dropped = None
     while True:
-        near = _near_lines(distinct, min_words)
+        before = len(tables_so_far())
+        near = stored(_near_lines(distinct, min_words), "near-lines")
+        remove_tables(tables_so_far()[before:], near)
         if max_edits > 1:
-            near = _farther_lines(distinct, stored(near, "near-lines"), min_words, max_edits)
+            near = _farther_lines(distinct, near, min_words, max_edits)
         found = stored(distinct.select(*NEIGHBOUR).join(near, LINE), "links")
         going = stored(found.join(found.select(F.col("first").alias("near")), "near", "left_anti").select(*LINE, "near"), "dropped-lines")
         dropped = going if dropped is None else dropped.union(going)
         undecided = found.join(going, LINE, "left_anti").select(*LINE)
         if undecided.isEmpty():
+            remove_tables(tables_so_far()[before:], dropped)
             return dropped
         parts = F.explode(F.concat(_halves_of(min_words), _pieces_of(min_words, max_edits))).alias("part")
         left = distinct.join(going, LINE, "left_anti")
         theirs = left.join(undecided, LINE, "left_semi").select(parts).distinct()
         related = left.select(*LINE, parts).join(theirs, "part", "left_semi").select(*LINE).distinct()
         distinct = stored(left.join(related, LINE, "left_semi"), "undecided-lines")
+        remove_tables(tables_so_far()[before:], dropped, distinct)
 
 
 def _halves_of(min_words: int) -> Column:
