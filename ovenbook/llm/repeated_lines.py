@@ -8,12 +8,12 @@ added word if one is equal to the other after a deletion. Equal keys are joined,
 compared, and the later line goes. Groups of similar lines are compared with their earliest member
 alone, so their links grow with the number of lines and not with its square.
 
-Lines one word apart agree in their first or their last half. Most lines share no half with any other
-and are left out before the neighbourhoods are made, which loses nothing.
+Lines are cut into one part more than words may differ, so that two similar lines share a whole part,
+moved by no more words than were changed between it and the line's nearer end. Most lines share no part
+with any other and are left out of all later steps, which loses nothing. Lines one word apart share
+a half, so only lines that do have a neighbourhood.
 
-For more words, lines are cut into one piece more than words may differ, so that two similar lines
-share a whole piece, moved by no more words than were changed between it and the line's nearer end.
-Lines that share one are compared as a whole: first with the earliest line that has the piece, and
+Lines that share another part are compared as a whole: first with the earliest line that has it, and
 then with the others before the earliest similar line found so far.
 
 A line goes only for an earlier one that stays. So lines whose earliest similar line goes itself are
@@ -84,56 +84,84 @@ def _lines_to_drop(distinct: DataFrame, min_words: int, max_edits: int) -> DataF
     undecided line is decided, and most others are; later rounds see only lines that share a part
     with one that is undecided.
     """
+    parts = _shared_parts(distinct, min_words, max_edits)
+    texts = stored(distinct.join(parts.select("line").distinct(), "line", "left_semi"), "similar-texts")
     dropped = None
     while True:
         before = len(tables_so_far())
-        near = stored(_near_lines(distinct, min_words), "near-lines")
+        near = stored(_near_lines(texts, parts, min_words), "near-lines")
         remove_tables(tables_so_far()[before:], near)
         if max_edits > 1:
-            near = _farther_lines(distinct, near, min_words, max_edits)
-        found = stored(distinct.select(*NEIGHBOUR).join(near, LINE), "links")
+            near = _farther_lines(texts, parts, near, min_words, max_edits)
+        found = stored(texts.select(*NEIGHBOUR).join(near, LINE), "links")
         going = stored(found.join(found.select(F.col("first").alias("near")), "near", "left_anti").select(*LINE, "near"), "dropped-lines")
         dropped = going if dropped is None else dropped.union(going)
-        undecided = found.join(going, LINE, "left_anti").select(*LINE)
+        undecided = found.join(going, LINE, "left_anti").select("line")
         if undecided.isEmpty():
             remove_tables(tables_so_far()[before:], dropped)
             return dropped
-        parts = F.explode(F.concat(_halves_of(min_words), _pieces_of(min_words, max_edits))).alias("part")
-        left = distinct.join(going, LINE, "left_anti")
-        theirs = left.join(undecided, LINE, "left_semi").select(parts).distinct()
-        related = left.select(*LINE, parts).join(theirs, "part", "left_semi").select(*LINE).distinct()
-        distinct = stored(left.join(related, LINE, "left_semi"), "undecided-lines")
-        remove_tables(tables_so_far()[before:], dropped, distinct)
+        left = parts.join(going, "line", "left_anti")
+        theirs = left.join(undecided, "line", "left_semi").select("part").distinct()
+        parts = stored(left.join(theirs, "part", "left_semi").select(*parts.columns), "undecided-parts")
+        texts = stored(texts.join(parts.select("line").distinct(), "line", "left_semi"), "undecided-lines")
+        remove_tables(tables_so_far()[before:], dropped, parts, texts)
 
 
-def _halves_of(min_words: int) -> Column:
-    return F.when(F.col("words") >= min_words - 1, _halves(F.split("plain", " "), F.col("words"))).otherwise(F.array().cast("array<long>"))
+def _shared_parts(distinct: DataFrame, min_words: int, max_edits: int) -> DataFrame:
+    """``line``, ``edits`` and ``part`` for all parts that several lines have. Most lines share none.
 
+    Parts are made once, and counted alone, which moves the fewest bytes.
+    """
+    split = distinct.select("line", "words", F.split("plain", " ").alias("text"))
+    held = stored(split.select("line", F.inline(_parts(F.col("text"), F.col("words"), min_words, max_edits))), "parts")
+    shared = held.groupBy("part").agg(F.count("*").alias("lines")).filter("lines > 1").select("part")
+    parts = stored(held.join(shared, "part").select("line", "edits", "part").distinct(), "shared-parts")
+    remove_tables(tables_so_far()[-2:], parts)
+    return parts
 
-def _pieces_of(min_words: int, max_edits: int) -> Column:
-    return _pieces(F.split("plain", " "), F.col("words"), min_words, max_edits)
 
+def _parts(words: Column, n: Column, min_words: int, max_edits: int) -> Column:
+    """``edits`` and key of parts, of which two lines share one if they differ by up to ``edits`` words.
 
-def _halves(words: Column, n: Column) -> Column:
-    """Keys of the first and last halves, as long as a line of up to one word less or more has them."""
-    sizes = [F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")]
-    first = [F.xxhash64(F.lit("first"), k, F.slice(words, 1, k)) for k in sizes]
-    last = [F.xxhash64(F.lit("last"), k, F.slice(words, n - k + 1, k)) for k in sizes]
-    return F.array_distinct(F.array(*first, *last))
+    For ``edits`` words there are ``edits + 1`` parts, counted from the line's nearer end. If every
+    part before the i-th is changed, but by i words in all, the i-th is whole and has moved by i words at
+    most. It is i words longer than its keys, which start at each of its first i + 1 words. Lengths
+    follow the shorter line of a pair, so a line has keys for itself and for shorter partners. All lines
+    have keys for one word (their halves), and for as many as may differ at their length.
+    """
+    cuts = []
+    for edits in range(1, max_edits + 1):
+        sides = [(False, (edits + 1) // 2), (True, edits // 2 + 1)]
+        spare = sum(i for _, count in sides for i in range(count))
+        for shorter in (0, edits):
+            for last, count in sides:
+                cuts += [(edits, spare, shorter, last, i, i * (i - 1) // 2 + moved) for i in range(count) for moved in range(i + 1)]
+    names = ["edits", "spare", "shorter", "last", "i", "skipped"]
+    table = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, cut, strict=True))) for cut in cuts))
 
+    def size(cut: Column, shorter: Column | int) -> Column:
+        return F.greatest(F.floor((n - shorter - cut["spare"]) / (cut["edits"] + 1)).cast("int"), F.lit(0))
 
-def _sharing(distinct: DataFrame, parts: Column) -> DataFrame:
-    """``line`` and ``part`` for all parts that several lines have. The parts are counted alone, which
-    moves the fewest bytes; most lines share none."""
-    held = distinct.select("line", F.explode(parts).alias("part"))
-    shared = held.groupBy("part").agg(F.count("*").alias("lines")).filter("lines > 1").select("part")
-    return held.join(shared, "part")
+    def applies(cut: Column) -> Column:
+        longest = (cut["edits"] == 1) | (cut["edits"] == max_edits) | (n < (cut["edits"] + 1) * min_words)
+        return (n >= cut["edits"] * (min_words - 1)) & longest & ((cut["shorter"] == 0) | (size(cut, cut["shorter"]) < size(cut, 0)))
+
+    def placed(cut: Column) -> Column:
+        length = size(cut, cut["shorter"])
+        before = length * cut["i"] + cut["skipped"]
+        start = F.when(cut["last"], F.greatest(n - before - length + 1, F.lit(1))).otherwise(before + 1)
+        return F.struct(cut["edits"].alias("edits"), cut["last"].alias("last"), cut["i"].alias("i"), start.alias("start"), length.alias("size"))
 
+    def key(part: Column) -> Column:
+        text = F.slice(words, part["start"], part["size"])
+        return F.struct(part["edits"].alias("edits"), F.xxhash64(part["edits"], part["last"], part["i"], part["size"], text).alias("part"))
 
-def _near_lines(distinct: DataFrame, min_words: int) -> DataFrame:
+    return F.transform(F.transform(F.filter(table, applies), placed), key)
+
+
+def _near_lines(texts: DataFrame, parts: DataFrame, min_words: int) -> DataFrame:
     """The ``near`` place of the earliest earlier line one word away, for each line that has one."""
-    candidates = _sharing(distinct, _halves_of(min_words)).select("line").distinct()
-    texts = stored(distinct.join(candidates, "line", "left_semi"), "similar-texts")
+    texts = stored(texts.join(parts.filter("edits = 1").select("line").distinct(), "line", "left_semi"), "texts-sharing-halves")
 
     keys = _neighbourhoods(texts)
     met = keys.groupBy("key").agg(F.count("*").alias("lines")).filter("lines > 1").select("key")
@@ -182,36 +210,10 @@ def _one_edit(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (F.slice(a, at + skip_a, longest) == F.slice(b, at + skip_b, longest))
 
 
-def _pieces(words: Column, n: Column, min_words: int, max_edits: int) -> Column:
-    """Keys of pieces, of which two lines share one if they differ by 2 to ``max_edits`` words.
-
-    For ``edits`` words there are ``edits + 1`` pieces, counted from the line's nearer end. If every
-    piece before the i-th is changed, but by i words in all, the i-th is whole and has moved by i words at
-    most. It is i words longer than its keys, which start at each of its first i + 1 words. Lengths
-    follow the shorter line of a pair, so a line has keys for itself and for shorter partners.
-    """
-    keys = []
-    for edits in range(2, max_edits + 1):
-        sides = [("first", (edits + 1) // 2), ("last", edits // 2 + 1)]
-        spare = sum(i for _, count in sides for i in range(count))
-        fits = n >= edits * (min_words - 1)
-        if edits < max_edits:
-            fits &= n < (edits + 1) * min_words
-        longest, shortest = (F.greatest(F.floor((m - spare) / (edits + 1)).cast("int"), F.lit(0)) for m in (n, n - edits))
-        for size, used in ((longest, fits), (shortest, fits & (shortest < longest))):
-            for side, count in sides:
-                for i in range(count):
-                    for moved in range(i + 1):
-                        before = size * i + (i * (i - 1) // 2 + moved)
-                        start = before + 1 if side == "first" else F.greatest(n - before - size + 1, F.lit(1))
-                        keys.append(F.when(used, F.xxhash64(F.lit(f"{side} {i} {edits}"), size, F.slice(words, start, size))))
-    return F.array_distinct(F.array_compact(F.array(*keys))) if keys else F.array().cast("array<long>")
-
-
-def _farther_lines(distinct: DataFrame, near: DataFrame, min_words: int, max_edits: int) -> DataFrame:
+def _farther_lines(distinct: DataFrame, parts: DataFrame, near: DataFrame, min_words: int, max_edits: int) -> DataFrame:
     """``near`` with the lines that are up to ``max_edits`` words from an earlier one."""
-    held = _sharing(distinct, _pieces_of(min_words, max_edits)).withColumnRenamed("part", "piece")
-    members = stored(held.join(distinct.select(*NEIGHBOUR), "line"), "shared-pieces")
+    held = parts.filter("edits > 1").select("line", F.col("part").alias("piece"))
+    members = held.join(distinct.select(*NEIGHBOUR), "line")
     firsts_of = members.groupBy("piece").agg(F.min(F.struct("first", *LINE)).alias("other"))
     members = stored(members.join(firsts_of, "piece"), "first-of-pieces")
     coded = [_as_characters(F.split("plain", " "), part).alias(f"text{part}") for part in range(2)]
