@@ -71,9 +71,10 @@ def assign_shards(docs: DataFrame, shards: int = BASE_SHARDS, id_column: str = "
 
     Slots come from a sort in ranges over all tasks, with one count for each range and shard, so no
     task holds a whole shard. Rows that repeat an id share a shard and have slots of their own; null
-    ids come first. ``docs`` is stored on the way, so give only the columns that are needed.
+    ids come first. ``docs`` is stored on the way, so give only the columns that are needed. Columns
+    that already have the names of the new ones are replaced.
     """
-    placed = docs.withColumn(shard_column, shard_of(docs[id_column], shard_tree(shards)))
+    placed = docs.select(*(docs[c] for c in docs.columns if c != slot_column)).withColumn(shard_column, shard_of(docs[id_column], shard_tree(shards)))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = stored(
         placed.select(F.struct("*").alias("doc"), F.col(shard_column).alias("shard"), F.col(id_column).alias("id"))
