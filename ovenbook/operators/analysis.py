@@ -53,7 +53,7 @@ def approx_heavy_products(order_details, pos_orders, products, min_share: float
     per task, so exact counting costs no more than a sketch and has no error at all.
     """
     lines = sold_lines(order_details, pos_orders, header_cols=())
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")))  # the history is read once
     known = counts.join(products.select("product_id"), "product_id", "left_semi")
     total = known.agg(F.sum("_n")).first()[0] or 0  # one number: all sold lines
     share = F.col("_n") / F.lit(max(int(total), 1))

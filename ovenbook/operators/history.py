@@ -166,8 +166,10 @@ def price_drift(order_details, pos_orders, products) -> DataFrame:
 
 
 def basket_size_distribution(pos_orders: DataFrame, order_details: DataFrame) -> DataFrame:
-    """How many orders have each number of distinct lines, empty orders included."""
-    lines = order_details.select("order_id", "product_id", "quantity", "price").distinct()
+    """How many orders have each number of distinct lines, empty orders included.
+
+    Lines are shuffled by order once, for dropping copies, for counting and for the join."""
+    lines = order_details.select("order_id", "product_id", "quantity", "price").repartition("order_id").distinct()
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"))
     sized = pos_orders.select("order_id").join(per_order, "order_id", "left").select(
         F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count")
