@@ -7,6 +7,9 @@ near fingerprints share such a variant, are found by an equality join, and are t
 Large groups of near copies can crowd one variant. Their fingerprints take another exact way that
 needs no pairs: fingerprints at most two bits apart have a common centre that is one bit at most
 from each, and all fingerprints around one centre (65 at most) are linked to the least of them.
+
+Tables of fingerprints grow with the documents. Files of them look small to Spark and fill gigabytes
+once they are hashed for a broadcast, so they are joined by sorting, which needs nothing of the driver.
 """
 
 from __future__ import annotations
@@ -77,9 +80,9 @@ def _components(rows: DataFrame) -> DataFrame:
     groups = rows.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"))
     groups = stored(groups, "fingerprint-groups")
     roots = connected_components(links(groups.select("fp"))).withColumnRenamed("node", "fp")
-    rooted = groups.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = groups.join(roots.hint("merge"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return rooted.select("fp", "root").join(firsts, "root").select("fp", "first")
+    return rooted.select("fp", "root").join(firsts.hint("merge"), "root").select("fp", "first")
 
 
 def links(fingerprints: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def links(fingerprints: DataFrame) -> DataFrame:
     variants = stored(_shared_variants(fingerprints), "variants")
     few, crowded = variants.filter(F.col("members") <= CROWD), variants.filter(F.col("members") > CROWD)
     left, right = few.select("variant", F.col("fp").alias("a")), few.select("variant", F.col("fp").alias("b"))
-    pairs = left.join(right, "variant").filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
+    pairs = left.join(right.hint("merge"), "variant").filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
     around = (
         crowded.select("fp").distinct()
         .select("fp", F.explode(F.array(F.col("fp"), *(F.col("fp").bitwiseXOR(F.lit(_bit(i))) for i in range(64)))).alias("centre"))
@@ -110,7 +113,7 @@ def _shared_variants(fingerprints: DataFrame) -> DataFrame:
     first = F.shiftright("variant", SEGMENT_BITS) % SEGMENT_BITS == 0
     both = (F.col("ones") > 0) & (F.col("ones") < F.col("members"))
     shared = members.filter((F.col("members") > 1) & (first | both)).select("variant", "members")
-    return indexed.select("fp", "variant").join(shared, "variant")
+    return indexed.select("fp", "variant").join(shared.hint("merge"), "variant")
 
 
 def _variant(position: int) -> Column:

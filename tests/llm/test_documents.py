@@ -77,6 +77,16 @@ def test_fingerprint_links_match_all_pairs(spark):
     assert {v: got.get(v, v) for v in values} == {v: find(v) for v in values}
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprint_variants_are_not_broadcast(spark):
+    fingerprints = spark.range(100).selectExpr("id AS fp")
+    assert "BroadcastHashJoin" not in plan_of(simhash._shared_variants(fingerprints))
+    assert "BroadcastHashJoin" not in plan_of(simhash.links(fingerprints))
+
+
 def test_decontamination(spark, docs, empty):
     items = spark.createDataFrame([(1, "A b, c d!"), (2, "w0x0 " + " ".join(LONG.split()[1:12])), (None, "ALONE here"), (4, None), (1, "A b, c d!")], "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.find_overlaps(docs, items).collect()}
