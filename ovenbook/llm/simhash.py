@@ -39,7 +39,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     rows = _fingerprinted(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")), shingle).drop("text")
     rows = stored(rows, "fingerprints")
-    return rows.join(_components(rows), "fp").select(
+    return rows.join(_components(rows).hint("merge"), "fp").select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("first.id").alias("component_id"),
@@ -52,7 +52,7 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     nested = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     rows = stored(_fingerprinted(nested, shingle).drop("text"), "fingerprints")
     keepers = _components(rows.select("row", "id", "fp")).select(F.col("first.row").alias("row"))
-    return rows.join(keepers, "row", "left_semi").select("doc.*")
+    return rows.join(keepers.hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def _fingerprinted(docs: DataFrame, shingle: int) -> DataFrame:

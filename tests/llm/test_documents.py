@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ovenbook.llm import chat, decontamination, exact_copies, ngram_trie, packing, quality, repeated_lines, sharding, simhash, token_counts
+from ovenbook.llm import chat, components, decontamination, exact_copies, ngram_trie, packing, quality, repeated_lines, sharding, simhash, token_counts
 from ovenbook.llm.elias_fano import EliasFano
 
 SCHEMA = "doc_id long, text string, id string, key int, row string, doc string, line int"
@@ -87,6 +87,14 @@ def test_fingerprint_variants_are_not_broadcast(spark):
     assert "BroadcastHashJoin" not in plan_of(simhash.links(fingerprints))
 
 
+def test_near_copies_and_links_are_not_broadcast(spark, docs):
+    assert "BroadcastHashJoin" not in plan_of(simhash.near_groups(docs))
+    assert "BroadcastHashJoin" not in plan_of(simhash.drop_near_copies(docs))
+    edges = spark.range(1, 100).selectExpr("id AS node", "id - 1 AS root")
+    for step in (components._tie_larger, components._tie_smaller):
+        assert "BroadcastHashJoin" not in plan_of(step(edges))
+
+
 def test_decontamination(spark, docs, empty):
     items = spark.createDataFrame([(1, "A b, c d!"), (2, "w0x0 " + " ".join(LONG.split()[1:12])), (None, "ALONE here"), (4, None), (1, "A b, c d!")], "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.find_overlaps(docs, items).collect()}
