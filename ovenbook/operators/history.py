@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ovenbook.functions.money import mean_cents
 from ovenbook.functions.periods import week_start
 from ovenbook.operators.sales import (
+    by_order,
     product_categories,
     product_totals,
     rank_within,
@@ -169,9 +170,9 @@ def basket_size_distribution(pos_orders: DataFrame, order_details: DataFrame) ->
     """How many orders have each number of distinct lines, empty orders included.
 
     Lines are shuffled by order once, for dropping copies, for counting and for the join."""
-    lines = order_details.select("order_id", "product_id", "quantity", "price").repartition("order_id").distinct()
-    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"))
-    sized = pos_orders.select("order_id").join(per_order, "order_id", "left").select(
+    lines, headers = by_order(order_details.select("order_id", "product_id", "quantity", "price"), pos_orders.select("order_id"))
+    per_order = lines.distinct().groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"))
+    sized = headers.join(per_order, "order_id", "left").select(
         F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count")
     )
     return sized.groupBy("line_count").agg(F.count(F.lit(1)).cast("long").alias("order_count"))

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from ovenbook.functions.money import TAX_RATE, cents
 from ovenbook.functions.text import label_key, name_key
-from ovenbook.operators.sales import LINE_COLUMNS, category_groups
+from ovenbook.operators.sales import LINE_COLUMNS, by_order, category_groups
 
 
 def order_total_reconciliation(pos_orders: DataFrame, order_details: DataFrame, tax_rate=TAX_RATE) -> DataFrame:
     """Orders whose stored taxed total differs from the till's total recomputed from their lines."""
-    lines = order_details.select(*LINE_COLUMNS).repartition("order_id").distinct()
-    per_order = lines.groupBy("order_id").agg(
+    lines, headers = by_order(order_details.select(*LINE_COLUMNS), pos_orders.select("order_id", "total_amount"))
+    per_order = lines.distinct().groupBy("order_id").agg(
         F.sum(cents(F.col("quantity") * F.col("price"))).cast("decimal(18,2)").alias("lines_subtotal")
     )
     expected = (F.col("lines_subtotal") + cents(F.col("lines_subtotal") * F.lit(tax_rate))).cast("decimal(18,2)")
-    joined = pos_orders.select("order_id", "total_amount").join(per_order, "order_id").withColumn("expected_total", expected)
+    joined = headers.join(per_order, "order_id").withColumn("expected_total", expected)
     return joined.where(F.col("total_amount") != F.col("expected_total")).select(
         "order_id", "total_amount", "lines_subtotal", "expected_total",
         (F.col("total_amount") - F.col("expected_total")).cast("decimal(18,2)").alias("difference"),
@@ -31,10 +31,11 @@ def orders_without_lines(pos_orders: DataFrame, order_details: DataFrame) -> Dat
 
 def orphan_order_lines(order_details: DataFrame, pos_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct lines whose product is deleted, whose header is missing, or both, with copies."""
-    grouped = order_details.select(*LINE_COLUMNS).repartition("order_id").groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    lines, headers = by_order(order_details.select(*LINE_COLUMNS), pos_orders.select("order_id", F.lit(True).alias("_has_order")))
+    grouped = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).cast("long").alias("copies"))
     with_flags = grouped.join(
         products.select("product_id", F.lit(True).alias("_has_product")), "product_id", "left"
-    ).join(pos_orders.select("order_id", F.lit(True).alias("_has_order")), "order_id", "left")
+    ).join(headers, "order_id", "left")
     no_product = F.col("_has_product").isNull()
     no_order = F.col("_has_order").isNull()
     problem = (

@@ -19,6 +19,7 @@ from ovenbook.functions.text import label_key
 
 LINE_COLUMNS = ["order_id", "product_id", "quantity", "price"]
 MONTH = "order_month"  # the partition column of a stored history
+TASK_LINES = 500_000  # lines that one task sorts and hashes
 
 
 def orders_in_period(pos_orders: DataFrame, period: str = "year", as_of=None) -> DataFrame:
@@ -68,17 +69,30 @@ def within_order_ids(order_details: DataFrame, headers: DataFrame) -> DataFrame:
     return order_details.where(keep)
 
 
+def by_order(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables dealt out by order for a join, in more parts the more ``lines`` there are.
+
+    Order lines compress so well that parts of Spark's usual size hold millions of them, which fill
+    gigabytes once a task sorts and hashes them. Counting lines reads no more than the columns that
+    they are filtered by. Where they are few, Spark decides on the parts.
+    """
+    parts = lines.count() // TASK_LINES + 1
+    if parts <= lines.sparkSession.sparkContext.defaultParallelism:
+        return lines.repartition("order_id"), headers
+    return lines.repartition(parts, "order_id"), headers.repartition(parts, "order_id")
+
+
 def sold_lines(order_details: DataFrame, headers: DataFrame, header_cols: tuple[str, ...] = ("order_ts",),
                id_range: bool = False) -> DataFrame:
     """Distinct order lines that have a header among ``headers``, with chosen header columns.
 
-    The join shuffles both sides on ``order_id``; the de-duplication that follows groups by a
-    superset of ``order_id`` and so reuses that partitioning instead of shuffling again. With
+    Lines are dealt out by order (``by_order``); the join and the de-duplication, which groups by a
+    superset of ``order_id``, reuse that partitioning instead of shuffling again. With
     ``id_range`` the lines scan is first narrowed to the headers' id range.
     """
-    head = headers.select("order_id", *header_cols)
     lines = within_order_ids(order_details, headers) if id_range else order_details
-    return lines.select(*LINE_COLUMNS).join(head, "order_id").distinct()
+    lines, head = by_order(lines.select(*LINE_COLUMNS), headers.select("order_id", *header_cols))
+    return lines.join(head, "order_id").distinct()
 
 
 def product_totals(lines: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:

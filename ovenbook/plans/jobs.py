@@ -164,9 +164,10 @@ def sales_history(pos_orders: DataFrame, order_details: DataFrame) -> tuple[Data
     whose header is missing are kept aside, each distinct row once.
     """
     headers = with_order_month(pos_orders)
-    lines = order_details.select(*sales.LINE_COLUMNS).repartition("order_id").distinct()
-    matched = lines.join(headers.select("order_id", "order_ts", "user_id", "order_month"), "order_id")
-    orphans = lines.join(headers.select("order_id"), "order_id", "left_anti")
+    lines, dealt = sales.by_order(order_details.select(*sales.LINE_COLUMNS), headers.select("order_id", "order_ts", "user_id", "order_month"))
+    lines = lines.distinct()
+    matched = lines.join(dealt, "order_id")
+    orphans = lines.join(dealt.select("order_id"), "order_id", "left_anti")
     stored = matched.select("order_id", "product_id", "quantity", "price", "order_ts", "user_id", "order_month")
     return headers, stored, orphans
 

@@ -71,3 +71,11 @@ def test_report_matches_reference_sql(spark, job, sql, scale):
 
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck_over(folder), sql)
+
+
+def test_parts_of_sold_lines_grow_with_the_lines(spark, monkeypatch):
+    lines = spark.range(4000).selectExpr("id div 2 AS order_id", "id AS product_id", "1 AS quantity", "2 AS price")
+    headers = spark.range(2000).selectExpr("id AS order_id", "id AS order_ts")
+    monkeypatch.setattr(sales, "TASK_LINES", 40)
+    sold = sales.sold_lines(lines, headers)
+    assert sold.count() == 4000 and sold.rdd.getNumPartitions() == 101
