@@ -152,6 +152,14 @@ def test_quality_on_held_out_texts(spark):
     assert quality.score_quality(spark.createDataFrame([(None,)], "text string"), model).first().score is not None
 
 
+def test_quality_learns_from_every_label(spark):
+    labels = spark.range(12_000).selectExpr("id AS doc_id", "int(id % 3 > 0) AS quality")
+    texts = labels.selectExpr("doc_id", "if(quality = 1, concat('Fresh bread, number ', doc_id), concat('BUY ', doc_id, '!!!')) AS text")  # made-up junk
+    model = quality.fit_quality(texts, labels)
+    scored = quality.score_quality(texts, model)
+    assert scored.filter("score < 0.5").count() == 4000  # as many as are labelled bad
+
+
 def test_sharding(docs, spark):
     ids = spark.range(4000).withColumnRenamed("id", "doc_id")
     for n in (16, 18):
