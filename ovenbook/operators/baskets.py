@@ -54,21 +54,34 @@ def cart_suggestions(events: DataFrame, order_details: DataFrame, pos_orders: Da
     either = scored.select(F.col("product_a").alias("held"), F.col("product_b").alias("product_id"), "extra", "n").unionByName(
         scored.select(F.col("product_b").alias("held"), F.col("product_a").alias("product_id"), "extra", "n")
     )
+    either = either.join(sellable_products(products).select("product_id"), "product_id", "left_semi")
     open_lines = merge_cart_lines(events, products).where(F.col("checkout_seq").isNull())
     carts = materialize(open_lines.select("cart_id", F.col("product_id").alias("held")).distinct())
-    found = carts.join(either, "held").groupBy("cart_id", "product_id").agg(
+    found = _candidates(carts, either, k).groupBy("cart_id", "product_id").agg(
         F.max(F.struct("extra", (-F.col("held")).alias("less"))).alias("best"), F.max("n").alias("n")
     )
     lacking = found.join(carts.withColumnRenamed("held", "product_id"), ["cart_id", "product_id"], "left_anti")
-    sellable = lacking.join(sellable_products(products).select("product_id"), "product_id", "left_semi")
     order = Window.partitionBy("cart_id").orderBy(F.desc("best.extra"), "product_id")
-    ranked = sellable.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    ranked = lacking.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
     return ranked.join(products.select("product_id", "name"), "product_id").select(
         "cart_id", "position", "product_id", "name", (-F.col("best.less")).alias("because_of"),
         (F.col("best.extra").cast("double") / F.col("n")).alias("extra_orders"),
     )
 
 
+def _candidates(carts: DataFrame, partners: DataFrame, k: int) -> DataFrame:
+    """Each product ``held`` in a cart with those ``partners`` that may be among the cart's ``k`` best.
+
+    In a cart of m products these are the first ``k + m - 1`` partners of each: of those before a
+    suggested product, fewer than k are lacking in the cart and fewer than m are held.
+    """
+    sized = carts.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("cart_id")))
+    largest = sized.agg(F.max("size")).first()[0] or 0
+    best_first = Window.partitionBy("held").orderBy(F.desc("extra"), "product_id")
+    first = partners.withColumn("nth", F.row_number().over(best_first)).where(F.col("nth") < k + largest)
+    return sized.join(first, "held").where(F.col("nth") < k + F.col("size"))
+
+
 # Reference SQL (DuckDB).
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """

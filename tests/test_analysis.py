@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ovenbook.operators import analysis, orders, sales
+from ovenbook.operators import analysis, baskets, orders, sales
 from ovenbook.plans import reports
 from ovenbook.sources import Tables
 from tests.conftest import data_dir
@@ -93,3 +93,10 @@ def test_reorder_alerts_compose_stock_and_forecast(spark, shop):
     expected = {p for p, d in demand.items() if d > float(stock[p])}
     assert {r["product_id"] for r in alerts} == expected
     assert all(r["shortfall"] > 0 for r in alerts)
+
+
+def test_carts_meet_only_partners_that_may_be_suggested(spark):
+    carts = spark.createDataFrame([(1, 0), (1, 1), (2, 0)], "cart_id long, held long")
+    partners = spark.range(1000).selectExpr("id % 2 AS held", "id + 1 AS product_id", "1000 - id AS extra", "1L AS n")
+    met = baskets._candidates(carts, partners, 3).groupBy("cart_id", "held").count().collect()
+    assert {(r.cart_id, r.held): r["count"] for r in met} == {(1, 0): 4, (1, 1): 4, (2, 0): 3}
