@@ -34,12 +34,12 @@ NEIGHBOUR = [*LINE, "first"]
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each line with words: where it stands, its words and a key that equal lines share."""
+    """Each line with words: where it stands, its words and a digest that equal lines share."""
     lines = docs.select(docs[id_column].alias("id"), F.posexplode(F.split(docs[text_column], "\n")).alias("at", "raw"))
     return (
         lines.select("id", "at", F.trim(F.regexp_replace("raw", r"[\x20\x09-\x0D]+", " ")).alias("plain"))
         .filter("plain <> ''")
-        .withColumns({"line": F.unhex(F.md5("plain")), "words": F.length("plain") - F.length(F.replace("plain", F.lit(" "))) + 1})
+        .withColumns({"digest": F.unhex(F.md5("plain")), "words": F.length("plain") - F.length(F.replace("plain", F.lit(" "))) + 1})
     )
 
 
@@ -55,10 +55,12 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     lines = _lines(docs, id_column, text_column)
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "at")
-    distinct = stored(lines.groupBy(*LINE).agg(F.min(place).alias("first"), F.first("plain").alias("plain")), "lines")
-    near = _lines_to_drop(distinct, min_words, max_edits)
-    repeated = distinct.select(*NEIGHBOUR).join(near, LINE, "left").select(*LINE, F.coalesce("near", "first").alias("keep"))
-    return lines.select(*LINE, "id", "at").join(repeated, LINE).filter(
+    distinct = lines.groupBy("digest", "words").agg(F.min(place).alias("first"), F.first("plain").alias("plain"))
+    # All later tables name a line by its number, which compresses, unlike the digest.
+    distinct = stored(distinct.withColumn("line", F.monotonically_increasing_id()), "lines")
+    near = _lines_to_drop(distinct.select(*NEIGHBOUR, "plain"), min_words, max_edits)
+    repeated = distinct.select("digest", *NEIGHBOUR).join(near, LINE, "left").select("digest", "words", F.coalesce("near", "first").alias("keep"))
+    return lines.select("digest", "words", "id", "at").join(repeated, ["digest", "words"]).filter(
         ~(F.col("id").eqNullSafe(F.col("keep.id")) & (F.col("at") == F.col("keep.at")))
     ).select(F.col("id").alias(id_column), "at", F.col("keep.id").alias("keep_id"), F.col("keep.at").alias("keep_at"))
 
