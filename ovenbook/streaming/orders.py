@@ -64,14 +64,21 @@ def order_stream(spark: SparkSession, headers_path: str, lines_path: str, max_fi
     return orders.unionByName(_tag(clock.select("value"), "tick"))
 
 
+def id_span(lines: DataFrame) -> tuple[int, int] | None:
+    """The smallest and largest order id among ``lines``; None without any."""
+    low, high = lines.agg(F.min("order_id"), F.max("order_id")).first()
+    return None if low is None else (low, high)
+
+
 def near_ids(lines: DataFrame, pieces: int = 64) -> Column | None:
     """A filter for the order ids around those of ``lines``; None without any.
 
     The span of their ids is cut into ``pieces``, of which the driver gets the least and greatest
     id. So a re-sent old line adds a narrow range, and not all ids between it and today's."""
-    low, high = lines.agg(F.min("order_id"), F.max("order_id")).first()
-    if low is None:
+    span = id_span(lines)
+    if span is None:
         return None
+    low, high = span
     piece = F.floor((F.col("order_id") - low) * pieces / (high - low + 1))
     ranges = lines.groupBy(piece.alias("piece")).agg(F.min("order_id"), F.max("order_id")).collect()
     return reduce(Column.__or__, (F.col("order_id").between(r[1], r[2]) for r in ranges))
