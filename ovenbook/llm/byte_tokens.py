@@ -11,7 +11,7 @@ import tiktoken
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The character that stands for each byte in the file: itself if it prints, else the next free one from 256."""
     prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in prints]
@@ -28,7 +28,7 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as f:
         file = json.load(f)
     model, split = file["model"], file["pre_tokenizer"] or {}
-    byte = _byte_characters()
+    byte = byte_characters()
     ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items()}
     merged = [ranks[bytes(byte[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in model["merges"]]
     usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")

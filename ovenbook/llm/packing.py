@@ -20,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbook.llm.tokens import shared_encoder, small_batches
+from ovenbook.llm.tokens import small_batches
+from ovenbook.llm.word_tokens import word_encoder
 
 END_ID = 1
 WAITING = 256
@@ -47,7 +48,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = shared_encoder(tokenizer), end_id.to_bytes(4, "little")
+        encoder, end = word_encoder(tokenizer), end_id.to_bytes(4, "little")
         for batch in small_batches(batches):
             words = pc.ascii_split_whitespace(batch["text"])
             tokens = encoder.encode(words.flatten())

@@ -33,13 +33,15 @@ class PieceEncoder:
     """Encodes pieces of text that no token crosses, each distinct piece once.
 
     Words repeat so often that this is many times faster than encoding whole texts, and gives the
-    same tokens. Up to ``REMEMBERED`` pieces are kept for later batches; then it starts afresh.
+    same tokens. Up to ``remembered`` pieces are kept for later batches; then it starts afresh.
 
     ``encode`` gives, for every piece, unsigned 32-bit numbers as little-endian bytes: the token ids,
     or with ``places`` the characters at which its tokens start. New pieces are encoded together with
     a ``separator`` between them, white space that joins no piece; pieces of white space go alone.
     """
 
+    remembered = REMEMBERED
+
     def __init__(self, path: str, separator: str = " ", places: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core already
         self.tokenizer = Tokenizer.from_file(path)
@@ -50,7 +52,7 @@ class PieceEncoder:
     def encode(self, pieces: pa.StringArray) -> list[bytes]:
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known = {}
         new = [p for p in distinct if p not in self.known]
         blank = [p for p in new if p.isspace()]
