@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.operators.cart import merge_cart_lines
 from ovenbook.operators.catalog import sellable_products
-from ovenbook.operators.sales import sold_lines
+from ovenbook.operators.sales import in_parts, sold_lines
 from ovenbook.session import materialize
 
 
@@ -24,7 +24,8 @@ def product_pairs(order_details: DataFrame, pos_orders: DataFrame, products: Dat
     held = materialize(held.select("order_id", "product_id").distinct())
     n = held.agg(F.count_distinct("order_id")).first()[0]
     single = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    a, b = (held.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
+    dealt = in_parts(held, held, "order_id")
+    a, b = (dealt.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
     pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
     for side in "ab":
         pairs = pairs.join(single.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")

@@ -82,6 +82,16 @@ def by_order(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame
     return lines.repartition(parts, "order_id"), headers.repartition(parts, "order_id")
 
 
+def in_parts(rows: DataFrame, lines: DataFrame, *keys: str) -> DataFrame:
+    """``rows``, which grow with ``lines``, dealt out by ``keys`` for a later step that sorts them.
+
+    As in ``by_order``, there are more parts the more lines there are. No key may hold a large share
+    of the rows, as its rows stay together.
+    """
+    parts = lines.count() // TASK_LINES + 1
+    return rows if parts <= lines.sparkSession.sparkContext.defaultParallelism else rows.repartition(parts, *keys)
+
+
 def sold_lines(order_details: DataFrame, headers: DataFrame, header_cols: tuple[str, ...] = ("order_ts",),
                id_range: bool = False) -> DataFrame:
     """Distinct order lines that have a header among ``headers``, with chosen header columns.
