@@ -13,6 +13,7 @@ from ovenbook.functions.money import mean_cents
 from ovenbook.functions.periods import week_start
 from ovenbook.operators.sales import (
     by_order,
+    in_parts,
     product_categories,
     product_totals,
     rank_within,
@@ -366,6 +367,7 @@ def category_price_changes(order_details: DataFrame, pos_orders: DataFrame, prod
     """
     lines = sold_lines(order_details, pos_orders.select("order_id", "order_ts"), header_cols=("order_ts",))
     lines = lines.select("product_id", "order_id", "order_ts", "price", F.to_date("order_ts").alias("day"))
+    lines = in_parts(lines, order_details, "product_id", "day")
     order = ["order_ts", "order_id", "price"]
     in_day = Window.partitionBy("product_id", "day").orderBy(*order)
     closing = lines.groupBy("product_id", "day").agg(F.max_by("price", F.struct(*order)).alias("closing"))
