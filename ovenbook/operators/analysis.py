@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ovenbook.operators.sales import orders_in_period, product_categories, sold_lines
+from ovenbook.operators.sales import in_parts, orders_in_period, product_categories, sold_lines
 from ovenbook.session import materialize
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -128,7 +128,7 @@ def stock_movement_ledger(products, order_details, pos_orders, saves: DataFrame
         F.max_by(F.struct("saved_at", "stock_quantity"), F.struct("saved_at", "seq")).alias("last")
     )
     lines = sold_lines(order_details, pos_orders).join(products.select("product_id"), "product_id", "left_semi")
-    lines = lines.withColumn("day", F.to_date("order_ts")).join(last, ["product_id", "day"], "left")
+    lines = in_parts(lines.withColumn("day", F.to_date("order_ts")), order_details, "product_id", "day").join(last, ["product_id", "day"], "left")
     since = F.when(F.col("order_ts") >= F.col("last.saved_at"), F.col("quantity"))
     sold = materialize(lines.groupBy("product_id", "day").agg(F.sum("quantity").alias("sold"), F.sum(since).alias("since")))
 
@@ -144,6 +144,7 @@ def stock_movement_ledger(products, order_details, pos_orders, saves: DataFrame
         "product_id", "day", F.coalesce("sold", F.lit(0)).cast("decimal(25,3)").alias("sold_qty"),
         F.coalesce(counted, F.lit(0)).cast("decimal(25,3)").alias("counted"), set_to.alias("set_to"),
     ))
+    per_day = in_parts(per_day, sold, "product_id")
     by_day = Window.partitionBy("product_id").orderBy("day")
     segment = F.sum(F.when(F.col("set_to").isNotNull(), 1).otherwise(0)).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
     segmented = per_day.withColumn("_seg", segment)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ovenbook.operators import accounting, baskets, catalog, dashboard, history, quality, rankings, sales, shifts
+from ovenbook.operators import accounting, analysis, baskets, catalog, dashboard, history, quality, rankings, sales, shifts
 from ovenbook.plans import jobs, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
@@ -79,3 +79,22 @@ def test_parts_of_sold_lines_grow_with_the_lines(spark, monkeypatch):
     monkeypatch.setattr(sales, "TASK_LINES", 40)
     sold = sales.sold_lines(lines, headers)
     assert sold.count() == 4000 and sold.rdd.getNumPartitions() == 101
+
+
+def test_later_steps_of_reports_are_dealt_out_by_the_number_of_lines(spark, monkeypatch):
+    lines = spark.range(3000).selectExpr(
+        "id div 2 AS order_id", "id % 300 AS product_id", "CAST(1 AS DECIMAL(15,3)) AS quantity", "CAST(id % 7 AS DECIMAL(12,2)) AS price"
+    )
+    headers = spark.range(1500).selectExpr("id AS order_id", "timestampadd(HOUR, id, TIMESTAMP_NTZ'2024-11-01 00:00:00') AS order_ts")
+    products = spark.range(300).selectExpr("id AS product_id", "'Bun' AS name", "'Bread' AS category", "CAST(9 AS DECIMAL(15,3)) AS stock_quantity")
+
+    def results():
+        changes = history.category_price_changes(lines, headers, products)
+        ledger = analysis.stock_movement_ledger(products, lines, headers)
+        return changes, ledger, baskets.products_bought_together(lines, headers, products)
+
+    usual = [sorted(map(str, found.collect())) for found in results()]
+    monkeypatch.setattr(sales, "TASK_LINES", 40)
+    changes, ledger, pairs = results()
+    assert [sorted(map(str, found.collect())) for found in (changes, ledger, pairs)] == usual and all(usual)
+    assert changes.rdd.getNumPartitions() == ledger.rdd.getNumPartitions() == 76
