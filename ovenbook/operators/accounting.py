@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ovenbook.functions.money import cents
 from ovenbook.functions.text import label_key, ws_trim
 from ovenbook.operators.cart import CART_REPLAY_CTES, cart_quantities, catalog_price, checked_events, surviving_adds
-from ovenbook.operators.sales import sold_lines
+from ovenbook.operators.sales import sold_lines, with_catalog
 
 NET_SHARE = "1.15"  # a taxed total is this many times its net amount
 
@@ -23,7 +23,7 @@ def sales_cube(order_details: DataFrame, pos_orders: DataFrame, products: DataFr
     subtotals never read the lines.
     """
     lines = sold_lines(order_details, pos_orders, header_cols=("order_ts", "user_id"))
-    known = lines.join(products.select("product_id", label_key("category").alias("category")), "product_id")
+    known = with_catalog(lines, products.select("product_id", label_key("category").alias("category")), order_details)
     month = F.trunc("order_ts", "month").alias("month_start")
     rows = known.groupBy("order_id", month, "category", "user_id").agg(
         F.sum("quantity").alias("qty"), F.sum(F.col("quantity") * F.col("price")).alias("amount")

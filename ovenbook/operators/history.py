@@ -19,6 +19,7 @@ from ovenbook.operators.sales import (
     rank_within,
     sales_by_product,
     sold_lines,
+    with_catalog,
     with_current_name,
 )
 
@@ -54,7 +55,7 @@ def weekly_category_orders(order_details, pos_orders, products, categories) -> D
     lines = sold_lines(order_details, headers, header_cols=("week_start",))
     pairs = lines.select("order_id", "product_id", "week_start").distinct()
     return (
-        pairs.join(product_categories(products, categories), "product_id")
+        with_catalog(pairs, product_categories(products, categories), order_details)
         .groupBy("week_start", "category")
         .agg(F.count_distinct("order_id").alias("order_count"))
     )
@@ -341,7 +342,7 @@ def weekday_category_revenue(order_details, pos_orders, products, categories) ->
     headers = pos_orders.select("order_id", F.dayofweek("order_ts").alias("day_of_week"))
     lines = sold_lines(order_details, headers, header_cols=("day_of_week",))
     per_order = lines.groupBy("day_of_week", "order_id", "product_id").agg(F.sum(F.col("quantity") * F.col("price")).alias("_rev"))
-    with_cat = per_order.join(product_categories(products, categories), "product_id")
+    with_cat = with_catalog(per_order, product_categories(products, categories), order_details)
     return with_cat.groupBy("day_of_week", "category").agg(
         F.sum("_rev").cast("decimal(38,5)").alias("revenue"), F.count_distinct("order_id").cast("long").alias("order_count")
     )

@@ -20,6 +20,7 @@ from ovenbook.functions.text import label_key
 LINE_COLUMNS = ["order_id", "product_id", "quantity", "price"]
 MONTH = "order_month"  # the partition column of a stored history
 TASK_LINES = 500_000  # lines that one task sorts and hashes
+SMALL_CATALOG = 100_000  # catalog rows, a few megabytes, that every task may hold
 
 
 def orders_in_period(pos_orders: DataFrame, period: str = "year", as_of=None) -> DataFrame:
@@ -92,6 +93,32 @@ def in_parts(rows: DataFrame, lines: DataFrame, *keys: str) -> DataFrame:
     return rows if parts <= lines.sparkSession.sparkContext.defaultParallelism else rows.repartition(parts, *keys)
 
 
+def with_catalog(rows: DataFrame, catalog: DataFrame, lines: DataFrame, how: str = "inner", keep_orders: bool = True) -> DataFrame:
+    """``rows``, which have an ``order_id`` and grow with ``lines``, joined to ``catalog`` by product.
+
+    The best seller holds a large share of all lines, too many for one task to sort. So a small
+    catalog goes to every task. With a large one there are more parts the more lines there are, as in
+    ``by_order``, and the rows of a product of more than ``TASK_LINES`` lines are spread over several
+    parts that each get its catalog rows. The result is then dealt out by order again, unless
+    ``keep_orders`` is false.
+    """
+    parts = lines.count() // TASK_LINES + 1
+    if parts <= lines.sparkSession.sparkContext.defaultParallelism:
+        return rows.join(catalog, "product_id", how)
+    if catalog.count() <= SMALL_CATALOG:
+        return rows.join(F.broadcast(catalog), "product_id", how)
+    counts = lines.groupBy("product_id").agg(F.ceil(F.count(F.lit(1)) / TASK_LINES).cast("int").alias("_shares"))
+    frequent = F.broadcast(counts.where(F.col("_shares") > 1))  # at most one product for each TASK_LINES lines
+    shares = F.coalesce("_shares", F.lit(1))
+    own = F.when(F.col("product_id").isNull(), parts).otherwise(shares)  # lines without a product match nothing
+    spread = rows.join(frequent, "product_id", "left").withColumn("_share", F.pmod(F.xxhash64("order_id"), own).cast("int"))
+    copies = catalog.join(frequent, "product_id", "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    keys = ["product_id", "_share"]
+    dealt, offered = (side.drop("_shares").repartition(parts, *keys) for side in (spread, copies))
+    joined = dealt.join(offered, keys, how).drop("_share")
+    return joined.repartition(parts, "order_id") if keep_orders else joined
+
+
 def sold_lines(order_details: DataFrame, headers: DataFrame, header_cols: tuple[str, ...] = ("order_ts",),
                id_range: bool = False) -> DataFrame:
     """Distinct order lines that have a header among ``headers``, with chosen header columns.
@@ -156,8 +183,9 @@ def sales_by_category(order_details: DataFrame, pos_orders: DataFrame, products:
     Lines are first reduced to distinct (order, product) pairs inside their ``order_id``
     partitions, then matched to categories; the distinct count runs as a partial aggregation.
     """
-    lines = sold_lines(order_details, orders_in_period(pos_orders, period, as_of), header_cols=(), id_range=True)
-    counted = category_order_counts(lines, products, categories)
+    headers = orders_in_period(pos_orders, period, as_of)
+    details = within_order_ids(order_details, headers)
+    counted = category_order_counts(sold_lines(details, headers, header_cols=()), products, categories, details)
     if not include_empty:
         return counted
     every = category_groups(categories).select("category")
@@ -166,11 +194,12 @@ def sales_by_category(order_details: DataFrame, pos_orders: DataFrame, products:
     )
 
 
-def category_order_counts(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Distinct orders per category group among sold ``lines``."""
+def category_order_counts(lines: DataFrame, products: DataFrame, categories: DataFrame, order_details: DataFrame | None = None) -> DataFrame:
+    """Distinct orders per category group among sold ``lines``. The ``order_details`` that they were
+    selected from are quicker to count."""
     pairs = lines.select("order_id", "product_id").distinct()
     return (
-        pairs.join(product_categories(products, categories), "product_id")
+        with_catalog(pairs, product_categories(products, categories), lines if order_details is None else order_details)
         .groupBy("category")
         .agg(F.count_distinct("order_id").alias("order_count"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ovenbook.operators import accounting, analysis, baskets, catalog, dashboard, history, quality, rankings, sales, shifts
 from ovenbook.plans import jobs, reports
@@ -98,3 +99,36 @@ def test_later_steps_of_reports_are_dealt_out_by_the_number_of_lines(spark, monk
     changes, ledger, pairs = results()
     assert [sorted(map(str, found.collect())) for found in (changes, ledger, pairs)] == usual and all(usual)
     assert changes.rdd.getNumPartitions() == ledger.rdd.getNumPartitions() == 76
+
+
+def test_a_best_seller_is_spread_over_tasks_when_lines_meet_a_large_catalog(spark, monkeypatch):
+    lines = spark.range(3000).selectExpr(
+        "id div 2 AS order_id", "CASE WHEN id % 29 = 0 THEN NULL WHEN id % 3 = 0 THEN 1 ELSE id % 300 END AS product_id",
+        "CAST(1 AS DECIMAL(15,3)) AS quantity", "CAST(id % 7 AS DECIMAL(12,2)) AS price",
+    )
+    headers = spark.range(1400).selectExpr(
+        "id AS order_id", "timestampadd(HOUR, id, TIMESTAMP_NTZ'2024-10-01 00:00:00') AS order_ts", "id % 5 AS user_id"
+    )
+    products = spark.range(280).selectExpr("id AS product_id", "CASE WHEN id % 2 = 0 THEN 'Bread' ELSE 'cake ' END AS category")
+    categories = spark.createDataFrame([(1, "bread"), (2, "Cake")], "category_id long, category string")
+
+    def results():
+        found = [
+            sales.sales_by_category(lines, headers, products, categories, as_of="2024-12-31"),
+            history.weekly_category_orders(lines, headers, products, categories),
+            history.weekday_category_revenue(lines, headers, products, categories),
+            accounting.sales_cube(lines, headers, products),
+            analysis.approx_daily_distinct_products(lines, headers, products),
+            quality.orphan_order_lines(lines, headers, products),
+        ]
+        return [sorted(map(str, f.collect())) for f in found]
+
+    usual = results()
+    monkeypatch.setattr(sales, "TASK_LINES", 40)
+    assert results() == usual and all(usual)
+    monkeypatch.setattr(sales, "SMALL_CATALOG", 0)
+    assert results() == usual
+    for keep_orders in (True, False):
+        met = sales.with_catalog(lines, products, lines, "left", keep_orders)
+        sizes = [r["count"] for r in met.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 3000 and max(sizes) < 250  # the best seller alone has 967 lines
