@@ -48,10 +48,11 @@ def refresh_dashboard(t: Tables, period: str, as_of, target: str) -> DataFrame:
     all three under ``target``. The period's lines (and their id ranges) are worked out once;
     the per-product totals are computed once and shared by the cards and the product table."""
     headers = orders_in_period(t.pos_orders, period, as_of)
-    lines = sold_lines(t.order_details, headers, header_cols=(), id_range=True)
+    details = sales.within_order_ids(t.order_details, headers)
+    lines = sold_lines(details, headers, header_cols=())
     by_product = materialize(with_current_name(product_totals(lines), t.products))
     cards = dashboard.cards_from_rows(dashboard.card_rows(by_product, headers))
-    by_category = sales.category_order_counts(lines, t.products, t.categories)
+    by_category = sales.category_order_counts(lines, t.products, t.categories, details)
     write_table(by_product.select("product_id", "name", "total_qty", "revenue"), f"{target}/sales_by_product")
     write_table(by_category, f"{target}/sales_by_category")
     write_table(cards.coalesce(1), f"{target}/cards")
