@@ -115,6 +115,7 @@ def test_a_best_seller_is_spread_over_tasks_when_lines_meet_a_large_catalog(spar
     def results():
         found = [
             sales.sales_by_category(lines, headers, products, categories, as_of="2024-12-31"),
+            sales.sales_by_category(lines, headers, products, categories, as_of="2024-12-31", include_empty=True),
             history.weekly_category_orders(lines, headers, products, categories),
             history.weekday_category_revenue(lines, headers, products, categories),
             accounting.sales_cube(lines, headers, products),
