@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ovenbook.operators.sales import in_parts, orders_in_period, product_categories, sold_lines
+from ovenbook.operators.sales import in_parts, orders_in_period, product_categories, sold_lines, with_catalog
 from ovenbook.session import materialize
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -40,7 +40,7 @@ def approx_daily_distinct_products(order_details, pos_orders, products, rsd: flo
     """Approximate number of distinct catalog products sold on each day."""
     headers = pos_orders.select("order_id", F.to_date("order_ts").alias("order_date"))
     lines = sold_lines(order_details, headers, header_cols=("order_date",))
-    known = lines.join(products.select("product_id"), "product_id", "left_semi")
+    known = with_catalog(lines, products.select("product_id"), order_details, "left_semi", keep_orders=False)
     return known.groupBy("order_date").agg(
         F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate")
     )
