@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.functions.money import TAX_RATE, cents
 from ovenbook.functions.text import label_key, name_key
-from ovenbook.operators.sales import LINE_COLUMNS, by_order, category_groups
+from ovenbook.operators.sales import LINE_COLUMNS, by_order, category_groups, with_catalog
 
 
 def order_total_reconciliation(pos_orders: DataFrame, order_details: DataFrame, tax_rate=TAX_RATE) -> DataFrame:
@@ -33,9 +33,8 @@ def orphan_order_lines(order_details: DataFrame, pos_orders: DataFrame, products
     """Distinct lines whose product is deleted, whose header is missing, or both, with copies."""
     lines, headers = by_order(order_details.select(*LINE_COLUMNS), pos_orders.select("order_id", F.lit(True).alias("_has_order")))
     grouped = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).cast("long").alias("copies"))
-    with_flags = grouped.join(
-        products.select("product_id", F.lit(True).alias("_has_product")), "product_id", "left"
-    ).join(headers, "order_id", "left")
+    known = products.select("product_id", F.lit(True).alias("_has_product"))
+    with_flags = with_catalog(grouped, known, order_details, "left").join(headers, "order_id", "left")
     no_product = F.col("_has_product").isNull()
     no_order = F.col("_has_order").isNull()
     problem = (
