@@ -380,7 +380,8 @@ def category_price_changes(order_details: DataFrame, pos_orders: DataFrame, prod
         .join(opened, ["product_id", "day"]).withColumn("old_price", before)
     )
     changes = compared.where(F.col("price") != F.col("old_price"))
-    return changes.join(products.select("product_id", "name", "category"), "product_id").select(
+    known = with_catalog(changes, products.select("product_id", "name", "category"), order_details, keep_orders=False)
+    return known.select(
         "product_id", "order_id", F.col("price").alias("new_price"), "old_price",
         (F.col("price") - F.col("old_price")).cast("decimal(13,2)").alias("price_change"),
         F.col("order_ts").alias("changed_at"), "name", "category",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbook.operators.maintenance import assign_ids, largest_id, normalize_products
-from ovenbook.operators.sales import sold_lines
+from ovenbook.operators.sales import sold_lines, with_catalog
 
 VERSIONED = ["name", "category", "price_per_kg", "price_per_unit", "unit_type"]
 
@@ -51,7 +51,7 @@ def sales_by_product_version(order_details: DataFrame, pos_orders: DataFrame, pr
     """Orders, quantity and revenue per product version, each sale under the version valid at its time.
 
     A product's versions meet its sales as one row that lists when they began, so the join has as
-    many rows as the sales, whatever the number of versions, and adaptive execution can split the
+    many rows as the sales, whatever the number of versions, and no task is left with the whole
     best seller. The version is the last one begun by then. Lines are first added up per order.
     """
     lines = sold_lines(order_details, pos_orders).groupBy("order_id", "order_ts", "product_id").agg(
@@ -60,7 +60,7 @@ def sales_by_product_version(order_details: DataFrame, pos_orders: DataFrame, pr
     begins = F.array_sort(F.collect_list("valid_from"))  # leaves out the null of the first version
     begun = versions.join(products.select("product_id"), "product_id", "left_semi").groupBy("product_id").agg(begins.alias("begins"))
     number = F.size(F.filter("begins", lambda begin: begin <= F.col("order_ts"))) + 1
-    totals = lines.join(begun, "product_id").groupBy("product_id", number.alias("version")).agg(
+    totals = with_catalog(lines, begun, order_details, keep_orders=False).groupBy("product_id", number.alias("version")).agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("qty").cast("decimal(25,3)").alias("total_qty"), F.sum("amount").cast("decimal(38,5)").alias("revenue")
     )
     return totals.join(versions.select("product_id", "version", "name", "category"), ["product_id", "version"]).select(
