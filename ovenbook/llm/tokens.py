@@ -16,10 +16,15 @@ TOGETHER = 2000
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of ``BATCH_ROWS`` at most, which bounds a task's memory."""
+    """The same rows in batches of ``BATCH_ROWS`` at most, which bounds a task's memory.
+
+    Arrow keeps freed memory for itself, also in a Python process that waits for its next task. It is
+    given back after each batch.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH_ROWS):
             yield batch.slice(start, BATCH_ROWS)
+            pa.default_memory_pool().release_unused()
 
 
 @cache
